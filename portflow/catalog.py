@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from portflow.plans import entry_points
+from portflow.plans import entry_points, flow
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -28,4 +28,19 @@ QUERIES: dict[str, Query] = {
     "entry_type_shares_by_year": entry_points.entry_type_shares_by_year,
     "recovery_by_entry_type": entry_points.recovery_by_entry_type,
     "calendar_growth_by_entry_point": entry_points.calendar_growth_by_entry_point,
+    "flow_detail": flow.flow_detail,
+    "flow_by_country_entry": flow.flow_by_country_entry,
+    "flow_by_region": flow.flow_by_region,
+    "flow_detail_deduped_countries": flow.flow_detail_deduped_countries,
+    "flow_rollup_levels": flow.flow_rollup_levels,
+    "flow_detail_without_metadata": flow.flow_detail_without_metadata,
+    "flow_detail_top_rows": flow.flow_detail_top_rows,
+    "top_countries_by_mode": flow.top_countries_by_mode,
+    "top_country_summary": flow.top_country_summary,
+    "top_countries_per_region_year": flow.top_countries_per_region_year,
+    "countries_one_per_code": flow.countries_one_per_code,
+    "countries_canonical_columns": flow.countries_canonical_columns,
+    "country_codes_on_two_continents": flow.country_codes_on_two_continents,
+    "unmatched_countries": flow.unmatched_countries,
+    "unmatched_entry_points": flow.unmatched_entry_points,
 }
