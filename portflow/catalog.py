@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from portflow.plans import entry_points, flow
+from portflow.plans import countries, entry_points, feed_reports, flow
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -43,4 +43,18 @@ QUERIES: dict[str, Query] = {
     "country_codes_on_two_continents": flow.country_codes_on_two_continents,
     "unmatched_countries": flow.unmatched_countries,
     "unmatched_entry_points": flow.unmatched_entry_points,
+    "country_share_by_year": countries.country_share_by_year,
+    "gender_ratio_by_country": countries.gender_ratio_by_country,
+    "yoy_growth_by_country": countries.yoy_growth_by_country,
+    "gender_split": countries.gender_split,
+    "gender_summary": countries.gender_summary,
+    "arrivals_dates_lenient": feed_reports.arrivals_dates_lenient,
+    "arrivals_counts_zero_filled": feed_reports.arrivals_counts_zero_filled,
+    "arrivals_in_year": feed_reports.arrivals_in_year,
+    "invalid_arrival_dates": feed_reports.invalid_arrival_dates,
+    "arrivals_quarantine": feed_reports.arrivals_quarantine,
+    "arrivals_dedupe": feed_reports.arrivals_dedupe,
+    "late_rows_report": feed_reports.late_rows_report,
+    "duplicate_keys_report": feed_reports.duplicate_keys_report,
+    "arrivals_profile": feed_reports.arrivals_profile,
 }
