@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from portflow.plans import countries, entry_points, feed_reports, flow
+from portflow.plans import countries, entry_points, feed_reports, flow, gdp, sectors, series
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -57,4 +57,25 @@ QUERIES: dict[str, Query] = {
     "late_rows_report": feed_reports.late_rows_report,
     "duplicate_keys_report": feed_reports.duplicate_keys_report,
     "arrivals_profile": feed_reports.arrivals_profile,
+    "gdp_dates_strict": gdp.gdp_dates_strict,
+    "gdp_numeric_values": gdp.gdp_numeric_values,
+    "gdp_profile": gdp.gdp_profile,
+    "gdp_sector_catalogue": gdp.gdp_sector_catalogue,
+    "headline_gdp_rows": gdp.headline_gdp_rows,
+    "headline_by_method": gdp.headline_by_method,
+    "sector_hierarchy_check": gdp.sector_hierarchy_check,
+    "sector_hierarchy_rollup": gdp.sector_hierarchy_rollup,
+    "published_growth_check": gdp.published_growth_check,
+    "tourism_share_of_output": gdp.tourism_share_of_output,
+    "sector_ranks": sectors.sector_ranks,
+    "sector_change": sectors.sector_change,
+    "sector_shares": sectors.sector_shares,
+    "sector_growth": sectors.sector_growth,
+    "sector_growth_abs_only": sectors.sector_growth_abs_only,
+    "quarterly_series": series.quarterly_series,
+    "quarterly_series_with_growth": series.quarterly_series_with_growth,
+    "indexed_series": series.indexed_series,
+    "headline_growth": series.headline_growth,
+    "arrivals_gdp_correlation": series.arrivals_gdp_correlation,
+    "null_period_groups": series.null_period_groups,
 }
