@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from portflow.plans import countries, entry_points, feed_reports, flow, gdp, sectors, series
+from portflow.plans import approx, countries, entry_points, feed_reports, flow, gdp, ingest, sectors, series
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -78,4 +78,13 @@ QUERIES: dict[str, Query] = {
     "headline_growth": series.headline_growth,
     "arrivals_gdp_correlation": series.arrivals_gdp_correlation,
     "null_period_groups": series.null_period_groups,
+    "arrivals_ingest": ingest.arrivals_ingest,
+    "arrivals_upsert": ingest.arrivals_upsert,
+    "gdp_ingest": ingest.gdp_ingest,
+    "csv_export_roundtrip": ingest.csv_export_roundtrip,
+    "csv_typed_read": ingest.csv_typed_read,
+    "checked_sources": ingest.checked_sources,
+    "approx_distinct_countries_by_entry_point": approx.approx_distinct_countries_by_entry_point,
+    "approx_top_entry_points": approx.approx_top_entry_points,
+    "approx_daily_quantiles_by_entry_point": approx.approx_daily_quantiles_by_entry_point,
 }
