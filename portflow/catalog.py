@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from portflow.plans import approx, countries, entry_points, feed_reports, flow, gdp, ingest, sectors, series
+from portflow.plans import approx, countries, entry_points, feed_reports, flow, gdp, ingest, jobs, sectors, series
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -87,4 +87,5 @@ QUERIES: dict[str, Query] = {
     "approx_distinct_countries_by_entry_point": approx.approx_distinct_countries_by_entry_point,
     "approx_top_entry_points": approx.approx_top_entry_points,
     "approx_daily_quantiles_by_entry_point": approx.approx_daily_quantiles_by_entry_point,
+    "dashboard_refresh": jobs.dashboard_refresh,
 }

@@ -31,25 +31,19 @@ def poe_year_totals(arrivals: DataFrame) -> DataFrame:
     return dated(arrivals).groupBy("poe", "year").agg(sum0("arrivals").alias("total"))
 
 
-def busiest_entry_points(arrivals: DataFrame, poe: DataFrame, year: int = 2023, k: int = 10) -> DataFrame:
-    """The entry points with the k largest totals of ``year``, ties kept.
-
-    ``GlobalMax`` is the largest (poe, year) total over all years. Both come
-    from one aggregation of the feed; the rank and the maximum are windows over
-    the aggregated rows only.
-    """
-    totals = poe_year_totals(arrivals).withColumn(
-        "GlobalMax", F.max("total").over(Window.partitionBy())
-    )
+def rank_entry_points(totals: DataFrame, poe: DataFrame, year: int = 2023, k: int = 10) -> DataFrame:
+    """Ranks (poe, year, total) rows: the k largest totals of ``year``, ties
+    kept, with type, cleaned state and the largest total of any year."""
+    with_max = totals.withColumn("GlobalMax", F.max("total").over(Window.partitionBy()))
     ranked = (
-        totals.where(F.col("year") == year)
+        with_max.where(F.col("year") == year)
         .withColumn("rank", rank_desc("total"))
         .where(F.col("rank") <= k)
     )
     out = attach_poe(ranked, poe, "type", "state")
     return out.select(
         "poe",
-        F.col("total").alias("TotalArrivals"),
+        F.col("total").cast("long").alias("TotalArrivals"),
         "type",
         "state",
         clean_label("state").alias("StateClean"),
@@ -58,6 +52,16 @@ def busiest_entry_points(arrivals: DataFrame, poe: DataFrame, year: int = 2023,
     )
 
 
+def busiest_entry_points(arrivals: DataFrame, poe: DataFrame, year: int = 2023, k: int = 10) -> DataFrame:
+    """The entry points with the k largest totals of ``year``, ties kept.
+
+    ``GlobalMax`` is the largest (poe, year) total over all years. Both come
+    from one aggregation of the feed; the rank and the maximum are windows over
+    the aggregated rows only.
+    """
+    return rank_entry_points(poe_year_totals(arrivals), poe, year, k)
+
+
 def top_entry_points(spark: SparkSession, data_dir: str, year: int = 2023, k: int = 10) -> DataFrame:
     """The busiest entry points of a year with type, cleaned state, rank and
     the all-years peak, for the bar chart."""
