@@ -109,7 +109,7 @@ def spark_rows(df) -> tuple[list[str], list[tuple]]:
 
 
 def duck_rows(con, sql: str) -> tuple[list[str], list[tuple]]:
-    table = con.sql(sql).fetch_arrow_table()
+    table = con.sql(sql).to_arrow_table()
     return list(table.column_names), _arrow_rows(table)
 
 
