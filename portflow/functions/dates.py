@@ -23,9 +23,14 @@ def is_day_text(col: str | Column) -> Column:
 
 
 def parse_day(col: str | Column) -> Column:
-    """Lenient parse: the date for valid ``yyyy-MM-dd`` text, else null."""
+    """Lenient parse: the date for valid ``yyyy-MM-dd`` text, else null.
+
+    Once the shape is checked, a plain cast to date reads exactly the
+    ``yyyy-MM-dd`` text and rejects days that do not exist, and it is cheaper
+    than a pattern-driven parser.
+    """
     c = as_col(col)
-    return F.when(is_day_text(c), F.try_to_date(c, DAY_FORMAT))
+    return F.when(is_day_text(c), c.try_cast("date"))
 
 
 def parse_day_strict(col: str | Column, what: str = "date") -> Column:

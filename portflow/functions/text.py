@@ -20,8 +20,17 @@ WHITESPACE = "".join(c for c in map(chr, range(0x3001)) if c.isspace())
 
 
 def strip_outer(col: str | Column) -> Column:
-    """Removes outer white space of any kind (spaces, tabs, Unicode spaces)."""
-    return F.btrim(as_col(col), F.lit(WHITESPACE))
+    """Removes outer white space of any kind (spaces, tabs, Unicode spaces).
+
+    Most values have none or only plain spaces, so plain ``trim`` is tried
+    first and the full white-space set is applied only when the result still
+    starts or ends with white space.
+    """
+    c = as_col(col)
+    spaces = F.trim(c)
+    ws = list(WHITESPACE)
+    rest = F.substring(spaces, 1, 1).isin(ws) | F.substring(spaces, -1, 1).isin(ws)
+    return F.when(rest, F.btrim(c, F.lit(WHITESPACE))).otherwise(spaces)
 
 
 def normalize_key(col: str | Column, upper: bool = True) -> Column:

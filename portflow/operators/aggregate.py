@@ -71,3 +71,15 @@ def profile_counts(df: DataFrame, distinct: Sequence[str], prefix: str = "distin
         F.count(F.lit(1)).alias("n_rows"),
         *[F.count_distinct(F.col(c)).alias(f"{prefix}{c}") for c in distinct],
     )
+
+
+def quarterly_sum(df: DataFrame, date: str, measure: str, out: str, quarter: str = "quarter") -> DataFrame:
+    """Sums ``measure`` per calendar quarter (first day); empty quarters give no row."""
+    return df.where(F.col(date).isNotNull()).groupBy(F.trunc(F.col(date), "quarter").alias(quarter)).agg(
+        F.coalesce(F.sum(measure), F.lit(0)).alias(out)
+    )
+
+
+def peak_total(df: DataFrame, keys: Sequence[str], measure: str, out: str = "peak") -> DataFrame:
+    """The largest per-key sum, as one row."""
+    return df.groupBy(*keys).agg(F.sum(measure).alias("__s")).agg(F.max("__s").alias(out))

@@ -62,3 +62,23 @@ def filter_choice(df: DataFrame, col: str | Column, choice: str, all_value: str
         return df
     c = F.col(col) if isinstance(col, str) else col
     return df.where(c == F.lit(choice))
+
+
+def filter_equals(df: DataFrame, conditions: Mapping[str, object]) -> DataFrame:
+    """Rows matching every column = value pair."""
+    out = df
+    for c, v in conditions.items():
+        out = out.where(F.col(c) == F.lit(v))
+    return out
+
+
+def having_positive(df: DataFrame, keys: Sequence[str], measure: str, out: str = "total") -> DataFrame:
+    """Group totals that are valid and above 0."""
+    return df.groupBy(*keys).agg(F.sum(measure).alias(out)).where(F.col(out) > 0)
+
+
+def numeric_or_drop(df: DataFrame, col: str) -> DataFrame:
+    """Reads ``col`` as a plain decimal number and drops rows where it is not one."""
+    from portflow.functions.numbers import plain_decimal
+
+    return df.withColumn(col, plain_decimal(col)).where(F.col(col).isNotNull())

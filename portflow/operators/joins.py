@@ -99,3 +99,40 @@ def map_values(col: str | Column, mapping: Mapping[str, str], default: str | Non
     pairs = [F.lit(x) for kv in mapping.items() for x in kv]
     looked = F.try_element_at(F.create_map(*pairs), as_col(col))
     return looked if default is None else F.coalesce(looked, F.lit(default))
+
+
+def enrich_flagged(
+    df: DataFrame, dim: DataFrame, on: str, fields: Sequence[str], flag: str = "_merge"
+) -> DataFrame:
+    """Left join that marks each row 'both' or 'left_only'."""
+    right = dim.select(F.col(on).alias("__dim_key"), *fields, F.lit(True).alias("__hit"))
+    joined = df.join(bounded_broadcast(right), F.col(on) == F.col("__dim_key"), "left")
+    return joined.withColumn(
+        flag, F.when(F.col("__hit"), F.lit("both")).otherwise(F.lit("left_only"))
+    ).drop("__dim_key", "__hit")
+
+
+def enrich_inner(df: DataFrame, dim: DataFrame, on: str, fields: Sequence[str]) -> DataFrame:
+    """Keeps rows whose key is in ``dim`` and attaches ``fields``; each
+    matching dimension row contributes."""
+    right = dim.select(F.col(on).alias("__dim_key"), *fields)
+    return df.join(bounded_broadcast(right), F.col(on) == F.col("__dim_key"), "inner").drop("__dim_key")
+
+
+def lookup(
+    df: DataFrame,
+    dim: DataFrame,
+    left_on: str,
+    right_on: str,
+    fields: Sequence[str],
+    order_by: Sequence[str | Column],
+) -> DataFrame:
+    """Attaches at most one dimension row per key (the first by ``order_by``),
+    nulls on a miss; never changes the row count."""
+    one = one_per_key(dim, right_on, order_by, key_name="__dim_key").select("__dim_key", *fields)
+    return df.join(bounded_broadcast(one), as_col(left_on) == F.col("__dim_key"), "left").drop("__dim_key")
+
+
+def align_series(df: DataFrame, other: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Joins two aggregated series on their period keys, keeping shared periods."""
+    return df.join(other, list(on), "inner")

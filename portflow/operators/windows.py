@@ -80,3 +80,12 @@ def stack_bounds(
     w = _spec(by).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     end = F.sum(as_col(measure)).over(w)
     return end - as_col(measure), end
+
+
+def stack_normalized(
+    measure: str | Column, order: Sequence[Column], by: Sequence[str | Column] = ()
+) -> tuple[Column, Column, Column]:
+    """Each segment's share of its group and its cumulative 0-1 bounds."""
+    start, end = stack_bounds(measure, order, by)
+    total = group_total(measure, by)
+    return ratio(as_col(measure), total), ratio(start, total), ratio(end, total)

@@ -24,7 +24,8 @@ from portflow.operators.clean import filter_choice, normalize_headers, resolve_a
 from portflow.operators.joins import bounded_broadcast, one_per_key
 from portflow.operators.windows import rank_desc, stack_bounds
 from portflow.plans.feed import attach_poe, clean_country, dated, sum0
-from portflow.sources.tables import Tables
+from portflow.sources.checked import checked_source
+from portflow.sources.tables import Tables, read_table, table_path
 
 DETAIL_KEYS = ["year", "region", "country", "country_label", "poe", "state"]
 COUNTRY_ENTRY_KEYS = ["country", "country_label", "poe", "state"]
@@ -108,13 +109,48 @@ def summarize_flow(rows: DataFrame) -> DataFrame:
     )
 
 
-def detail_from_tables(t: Tables, deduped: bool = False) -> DataFrame:
-    return summarize_flow(flow_rows(t.arrivals, t.poe, t.countries, deduped=deduped))
+def flow_inputs(spark: SparkSession, data_dir: str):
+    """(arrivals, poe, countries or None, region map or None) of a data folder.
+
+    The feed and the entry points are required: a missing one raises. The
+    country metadata is used only when present with code, name and continent
+    columns (names compared lower-cased); otherwise the region map is used
+    when present.
+    """
+    def path(name: str) -> str:
+        return table_path(data_dir, name)
+
+    arrivals, _ = checked_source(spark, "arrivals", path("arrivals"), ["poe", "country", "date", "arrivals"],
+                                 reader=lambda s, p: read_table(s, data_dir, "arrivals"))
+    poe, _ = checked_source(spark, "poe", path("poe"), ["poe", "state"],
+                            reader=lambda s, p: read_table(s, data_dir, "poe"))
+    meta, _ = checked_source(spark, "countries", path("countries"), list(COUNTRY_SYNONYMS), required=False,
+                             normalize=_canonical_name)
+    fallback = None
+    if meta is None:
+        fallback, _ = checked_source(spark, "region_map", path("region_map"), ["country", "region"], required=False)
+    return arrivals, poe, meta, fallback
+
+
+def _canonical_name(name: str) -> str:
+    n = name.strip().lower()
+    for canonical, candidates in COUNTRY_SYNONYMS.items():
+        if n in candidates:
+            return canonical
+    return n
+
+
+def detail_from_tables(spark: SparkSession, data_dir: str, deduped: bool = False) -> DataFrame:
+    arrivals, poe, meta, fallback = flow_inputs(spark, data_dir)
+    return summarize_flow(flow_rows(arrivals, poe, meta, fallback, deduped=deduped))
 
 
 def flow_detail(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Yearly arrivals by region, country and entry point with gender totals."""
-    return detail_from_tables(Tables(spark, data_dir))
+    """Yearly arrivals by region, country and entry point with gender totals.
+
+    Country metadata that is missing or incomplete is skipped in favour of
+    the fallback region map."""
+    return detail_from_tables(spark, data_dir)
 
 
 def by_country_entry(detail: DataFrame) -> DataFrame:
@@ -139,7 +175,7 @@ def flow_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flow_detail_deduped_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flow detail with each code attached to one continent only."""
-    return detail_from_tables(Tables(spark, data_dir), deduped=True)
+    return detail_from_tables(spark, data_dir, deduped=True)
 
 
 def flow_detail_without_metadata(spark: SparkSession, data_dir: str) -> DataFrame:

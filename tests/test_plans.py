@@ -178,3 +178,16 @@ def test_beta_air_type_is_kept_as_stored(spark):
     assert [(r.type, r.poe) for r in got] == [("Air", "Beta Air")]
     unlocated = entry_points.unlocated_entry_points(spark, d).collect()
     assert [(r.poe, r.arrivals) for r in unlocated] == [("Beta Air", 10)]
+
+
+def test_flow_falls_back_to_region_map_when_metadata_is_missing(spark):
+    d = write_tables(spark, {"arrivals": [feed("Alpha Port", "ZZZ", "2023-01-05", 4)]})
+    no_meta = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in ("arrivals", "poe", "region_map"):
+        spark.read.parquet(os.path.join(d, f"{name}.parquet")).write.parquet(os.path.join(no_meta, f"{name}.parquet"))
+    got = [(r.country, r.region) for r in flow.flow_detail(spark, no_meta).collect()]
+    assert got == [("ZZZ", "Pacific")]
+    no_poe = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    spark.read.parquet(os.path.join(d, "arrivals.parquet")).write.parquet(os.path.join(no_poe, "arrivals.parquet"))
+    with pytest.raises(MissingInput):
+        flow.flow_detail(spark, no_poe)
