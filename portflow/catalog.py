@@ -88,4 +88,6 @@ QUERIES: dict[str, Query] = {
     "approx_top_entry_points": approx.approx_top_entry_points,
     "approx_daily_quantiles_by_entry_point": approx.approx_daily_quantiles_by_entry_point,
     "dashboard_refresh": jobs.dashboard_refresh,
+    "entry_point_share_by_state": entry_points.entry_point_share_by_state,
+    "quarterly_arrivals_by_region": flow.quarterly_arrivals_by_region,
 }

@@ -23,7 +23,7 @@ def group_sum(
 
     A null value adds 0 and an all-null group gives 0. Measures whose input
     column is absent are skipped. ``drop_null_keys`` leaves out rows with any
-    null key, as a pandas ``groupby`` does.
+    null key.
     """
     src = df
     if drop_null_keys:

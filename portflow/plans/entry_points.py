@@ -336,3 +336,20 @@ def quarterly_growth_by_poe(arrivals: DataFrame) -> DataFrame:
 def calendar_growth_by_entry_point(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarterly arrivals per entry point with calendar QoQ and YoY growth."""
     return quarterly_growth_by_poe(Tables(spark, data_dir).arrivals)
+
+
+def state_shares(arrivals: DataFrame, poe: DataFrame) -> DataFrame:
+    """Each known entry point's arrivals and share of its state's yearly
+    arrivals (entry points missing from the entry-point table are left out)."""
+    rows = attach_poe(dated(arrivals).where(F.col("poe").isNotNull()), poe, "state").where(
+        F.col("state").isNotNull()
+    )
+    totals = rows.groupBy("state", "year", "poe").agg(sum0("arrivals").alias("arrivals"))
+    state_total = F.sum("arrivals").over(Window.partitionBy("state", "year"))
+    return totals.withColumn("share", ratio(F.col("arrivals"), state_total))
+
+
+def entry_point_share_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each entry point's share of its state's yearly arrivals (map drill-down)."""
+    t = Tables(spark, data_dir)
+    return state_shares(t.arrivals, t.poe)

@@ -6,7 +6,7 @@ then summed. Both dimensions are broadcast after a size check, so the feed is
 scanned once and shuffled once, as partial sums, for the detail table.
 
 A country code listed under two continents matches two metadata rows and is
-counted in both regions, as the original job does; ``deduped=True`` first
+counted in both regions, which the flow totals keep; ``deduped=True`` first
 reduces the metadata to one row per code.
 """
 
@@ -397,3 +397,28 @@ def unmatched_entry_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entry-point names in the feed that the entry-point table does not know."""
     t = Tables(spark, data_dir)
     return missing_entry_points(t.arrivals, t.poe)
+
+
+def quarterly_by_region(rows: DataFrame) -> DataFrame:
+    """Quarterly arrivals per region (flow rules, a double-listed code counting
+    in both regions) with growth against the previous calendar quarter and the
+    same quarter a year earlier."""
+    from portflow.functions.dates import quarter_index, quarter_start
+    from portflow.operators.windows import growth_calendar
+
+    keyed = _keyed(rows).withColumn("quarter", quarter_start("day"))
+    g = keyed.groupBy("region", "quarter").agg(sum0("arrivals").alias("arrivals"))
+    qi = quarter_index("quarter")
+    return g.select(
+        "region",
+        "quarter",
+        "arrivals",
+        growth_calendar("arrivals", qi, 1, by=["region"]).alias("qoq_pct"),
+        growth_calendar("arrivals", qi, 4, by=["region"]).alias("yoy_pct"),
+    )
+
+
+def quarterly_arrivals_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarterly arrivals per region with calendar QoQ and YoY growth."""
+    arrivals, poe, meta, fallback = flow_inputs(spark, data_dir)
+    return quarterly_by_region(flow_rows(arrivals, poe, meta, fallback))
