@@ -36,3 +36,18 @@ def test_year_range_is_pushed_to_the_scan(spark, data_root):
 def test_dimension_join_is_broadcast(spark, data_root):
     text = plan_text(QUERIES["flow_detail"](spark, os.path.join(data_root, "sf0.001")))
     assert "BroadcastHashJoin" in text
+
+
+def test_merge_never_gathers_a_key_in_one_window(spark, data_root):
+    from portflow.plans.ingest import merge_state, state_rows
+    from portflow.sources.tables import Tables
+
+    rows, _ = merge_state(None, None, state_rows(Tables(spark, os.path.join(data_root, "sf0.001")).arrivals))
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        rows.explain()
+    text = buf.getvalue()
+    assert "Window" not in text
+    assert "ShuffledHashJoin" in text and "BroadcastHashJoin" not in text
+    # rows are hashed once on (key, load time); the latest-load aggregation adds its own two small exchanges
+    assert text.count("Exchange hashpartitioning(") == 3

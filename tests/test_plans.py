@@ -125,6 +125,30 @@ def test_current_counts_keep_latest_delivery_and_merge_idempotently(spark):
     assert table.merge(ingest.state_rows(spark.createDataFrame(first, schema)), snapshot=n) == n
 
 
+def test_current_counts_of_a_busy_key_match_a_brute_force(spark):
+    loads = [dt.datetime(2024, 1, 1, 6) + dt.timedelta(hours=h) for h in range(40)]
+    rows = []
+    for i, t in enumerate(loads):
+        rows += [feed("Alpha Port", "FRD", "2023-05-01", i % 7, i % 3, None, loaded=t)] * (1 + i % 4)
+        rows.append(feed("Alpha Port", " frd", "2023-05-01", 100 + i, None, None, loaded=t))
+    rows += [feed("Beta Air", "CYP", "2023-05-02", 5, loaded=loads[3]),
+             feed("Beta Air", "CYP", "2023-05-02", 6, loaded=loads[1])]
+    deliveries = [rows[0::3], rows[1::3], rows[2::3]]
+    table = ingest.CurrentCountsTable(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    for part in deliveries:
+        table.merge(ingest.state_rows(spark.createDataFrame(part, SCHEMAS["arrivals"])))
+    want = {}
+    for key in {(r[0], r[1].strip().upper(), r[2]) for r in rows}:
+        mine = [r for r in rows if (r[0], r[1].strip().upper(), r[2]) == key]
+        last = max(r[6] for r in mine)
+        kept = set(r for r in mine if r[6] == last)
+        male = [r[4] for r in kept if r[4] is not None]
+        want[key] = (sum(r[3] for r in kept), sum(male) if male else None, last, len({r[6] for r in mine}))
+    got = {(r.poe, r.country, r.day.isoformat()): (r.arrivals, r.arrivals_male, r.loaded_at, r.n_versions)
+           for r in table.current().collect()}
+    assert got == want
+
+
 def test_hierarchy_rollup_bridges_missing_levels(spark):
     q = "2023-01-01"
     gdp_rows = [("abs", q, "p5.2.1", "3", "production"), ("abs", q, "p5.2.2", "4", "production"),
