@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from portflow.llm.benchmark_overlap import benchmark_overlap
 from portflow.llm.similar_documents import similar_documents
 
 
@@ -14,3 +15,8 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of near-identical documents: three-word shingles, similarity 0.9."""
     return similar_documents(_table(spark, data_dir, "documents"), shingle=3, percent=90)
+
+
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of each document that repeat ten consecutive words of a benchmark item."""
+    return benchmark_overlap(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
