@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from portflow.llm.benchmark_overlap import benchmark_overlap
 from portflow.llm.similar_documents import similar_documents
+from portflow.llm.text_quality import quality_score, train_quality
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -20,3 +22,16 @@ def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words of each document that repeat ten consecutive words of a benchmark item."""
     return benchmark_overlap(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document, learnt from four fifths of the labelled ones."""
+    docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    held_out = _held_out(5, 0)
+    model = train_quality(docs, labels.where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), quality_score(model, F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def _held_out(parts: int, part: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % parts == part

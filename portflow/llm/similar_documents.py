@@ -4,8 +4,11 @@ candidates under several global token orders at once.
 Two texts whose shingle sets have a Jaccard similarity of at least t must share
 a shingle among the first n - ceil(t n) + 1 of each set, whichever order all
 shingles are put in. Texts are therefore brought together by their first
-shingles under one order, compared only where they also share first shingles
-under the other orders, and then verified on their whole sets.
+shingles under one order, compared only where they also share enough of their
+first shingles under every order, and then verified on their whole sets. "Enough"
+follows from how many elements two sets may differ in: those that one has and the
+other lacks can be counted up to the last rank that both lists of first shingles
+reach.
 
 All orders put shingles that occur in few texts first, by counts kept in a
 fixed number of hashed counters; they break ties differently. Counters shared by
@@ -52,12 +55,17 @@ def similar_documents(docs: DataFrame, shingle: int = 3, percent: int = 90, id_c
         _described(shingle, percent, levels), f"id {id_type}, n long, set binary, first array<long>"
     ).checkpoint()
     one = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "n", "first"))
-    sets = rows.where("n > 0").groupBy("set").agg(one.alias("one")).select("set", "one.id", "one.n", "one.first")
+    sets = rows.where("n > 0").groupBy("set").agg(one.alias("one")).select("set", "one.id", "one.n", "one.first").checkpoint()
     # Different sets of few shingles differ too much to be linked.
-    index = sets.where(100 * F.col("n") >= percent * (F.col("n") + 1)).select("set", "id", "n", F.explode("first").alias("token"))
+    index = sets.where(100 * F.col("n") >= percent * (F.col("n") + 1)).select("set", F.explode("first").alias("token"))
     shared = index.groupBy("token").agg(F.min("set").alias("centre"), F.count("*").alias("texts")).where("texts > 1")
-    members = index.join(shared, "token").select("centre", "set", "id", "n").distinct().checkpoint()
-    links = _links(members, _texts_of(given, members, shingle), percent, levels, block_shingles, block_texts)
+    near = index.join(shared, "token").select("centre", "set").distinct().join(sets, "set")
+    size = {"texts": block_texts, "shingles": block_shingles}
+    met = _in_blocks(near.select("centre", "set", "n", "first"), **size)
+    members = met.groupBy("centre", "a", "b").applyInArrow(_with_candidates(percent, levels), "centre binary, set binary").distinct()
+    members = members.join(sets.select("set", "id", "n"), "set").checkpoint()
+    met = _in_blocks(members.select("centre", "set", "n"), **size).join(_texts_of(given, members, shingle), "set")
+    links = met.groupBy("centre", "a", "b").applyInArrow(_linked(percent, levels), "one binary, two binary")
     groups = connected_components(links).withColumnRenamed("node", "set")
     whole = sets.select("set", "id").join(groups, "set")
     least = whole.groupBy("component").agg(F.min("id").alias("least_id"))
@@ -99,14 +107,19 @@ def _rarity_levels(given: DataFrame, shingle: int) -> np.ndarray:
     return levels.ravel()
 
 
+def _rank(shingles: np.ndarray, order: int, levels: np.ndarray) -> np.ndarray:
+    """Place of each shingle in one of the global orders."""
+    level = levels[(shingles >> np.uint64(64 - _COUNTER_BITS)).astype(np.int64)].astype(np.uint64)
+    return level << np.uint64(56) | mix(shingles + np.uint64(order)) >> np.uint64(8)
+
+
 def _first(shingles: np.ndarray, order: int, percent: int, levels: np.ndarray) -> np.ndarray:
     """The shingles that come first under one global order, as many as any text
     similar enough must share one of."""
-    n = len(shingles)
-    keep = n + (-percent * n // 100) + 1
-    rank = levels[(shingles >> np.uint64(64 - _COUNTER_BITS)).astype(np.int64)].astype(np.uint64) << np.uint64(56)
-    rank |= mix(shingles + np.uint64(order)) >> np.uint64(8)
-    return shingles[np.argpartition(rank, keep - 1)[:keep]] if keep < n else shingles
+    keep = len(shingles) + (-percent * len(shingles) // 100) + 1
+    if keep >= len(shingles):
+        return shingles
+    return shingles[np.argpartition(_rank(shingles, order, levels), keep - 1)[:keep]]
 
 
 def _set_key(shingles: np.ndarray) -> bytes:
@@ -132,50 +145,88 @@ def _described(shingle: int, percent: int, levels: np.ndarray) -> Callable:
     return describe
 
 
-def _texts_of(given: DataFrame, members: DataFrame, shingle: int) -> DataFrame:
-    """Whole shingle sets of the texts that share a first shingle with another."""
+def _texts_of(given: DataFrame, members: DataFrame, shingle: int, broadcast_ids: int = 1_000_000) -> DataFrame:
+    """Whole shingle sets of the texts in `members`. Up to `broadcast_ids` ids are
+    sent to the texts; with more, texts and ids are shuffled to meet."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, texts in chunks(batch.column("text")):
+            for _, texts in chunks(batch.column("text")):
                 found = list(shingle_sets(texts, shingle))
                 yield pa.record_batch({"set": pa.array([_set_key(s) for s in found], pa.binary()), "shingles": pa.array([s.tobytes() for s in found], pa.binary())})
 
     wanted = members.select(F.col("id").alias("wanted")).distinct()
+    if members.count() <= broadcast_ids:
+        wanted = F.broadcast(wanted)
     texts = given.join(wanted, F.col("id").eqNullSafe(F.col("wanted")), "left_semi").select("text")
     return texts.mapInArrow(sets, "set binary, shingles binary").dropDuplicates(["set"])
 
 
-def _links(members: DataFrame, texts: DataFrame, percent: int, levels: np.ndarray, block_shingles: int, block_texts: int) -> DataFrame:
-    """Links between the different sets gathered around each centre."""
-    blocks = F.greatest(F.ceil(F.count("*") / block_texts), F.ceil(F.sum("n") / block_shingles)).cast("int")
+def _in_blocks(members: DataFrame, texts: int, shingles: int) -> DataFrame:
+    """Each member once for every pair (a, b) of its centre's blocks that includes
+    its own; centres with few members have one block."""
+    blocks = F.greatest(F.ceil(F.count("*") / texts), F.ceil(F.sum("n") / shingles)).cast("int")
     sizes = members.groupBy("centre").agg(blocks.alias("blocks"))
     own = F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int")
-    placed = members.join(sizes, "centre").select("centre", "set", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-    meeting = placed.join(texts, "set").select(
-        "centre", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"), "own", "set", "shingles")
+    placed = members.join(sizes, "centre").withColumn("own", own)
+    return (
+        placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumns({"a": F.least("own", "other"), "b": F.greatest("own", "other")}).drop("other", "blocks")
+    )
+
+
+def _with_candidates(percent: int, levels: np.ndarray) -> Callable:
+    """Members whose first shingles under the first order allow a link."""
+
+    def keep(table: pa.Table) -> pa.Table:
+        first = [f.values.to_numpy().view(np.uint64) for f in table.column("first")]
+        close = _comparable(table.column("n").to_numpy(), table.column("own").to_numpy(), percent)
+        close &= _may_link(first, table.column("n").to_numpy(), _ORDERS[0], percent, levels)
+        return table.select(["centre", "set"]).filter(pa.array(close.any(axis=1)))
+
+    return keep
+
+
+def _linked(percent: int, levels: np.ndarray) -> Callable:
+    """Links between the sets of two blocks, or of one."""
 
     def compare(table: pa.Table) -> pa.Table:
-        own = table.column("own").to_numpy()
         keys = table.column("set").to_pylist()
-        found = linked_sets([np.frombuffer(s.as_buffer(), dtype=np.uint64) for s in table.column("shingles")], own, percent, levels)
+        sets = [np.frombuffer(s.as_buffer(), dtype=np.uint64) for s in table.column("shingles")]
+        found = linked_sets(sets, table.column("own").to_numpy(), percent, levels)
         return pa.table({"one": pa.array([keys[i] for i, _ in found], pa.binary()), "two": pa.array([keys[j] for _, j in found], pa.binary())})
 
-    return meeting.groupBy("centre", "a", "b").applyInArrow(compare, "one binary, two binary")
+    return compare
 
 
-def linked_sets(sets: list[np.ndarray], block: np.ndarray, percent: int, levels: np.ndarray) -> list[tuple[int, int]]:
-    """Links that join the sets similar enough: one less than the members of each
-    group. With sets of two blocks, only those of different blocks are compared."""
-    n = np.array([len(s) for s in sets])
+def _comparable(n: np.ndarray, block: np.ndarray, percent: int) -> np.ndarray:
+    """Which two sets are alike enough in size and have not met in another task."""
     close = 100 * np.minimum.outer(n, n) >= percent * np.maximum.outer(n, n)
     if block.min() != block.max():
         close &= block[:, None] != block[None, :]
     np.fill_diagonal(close, False)
+    return close
+
+
+def _may_link(first: list[np.ndarray], n: np.ndarray, order: int, percent: int, levels: np.ndarray) -> np.ndarray:
+    """Which two sets differ little enough in their first shingles of one order."""
+    common = _shared(first)
+    ranks = [np.sort(_rank(f, order, levels)) for f in first]
+    last = np.array([r[-1] for r in ranks])
+    reached = np.array([np.searchsorted(r, last, side="right") for r in ranks])
+    apart = reached + reached.T - 2 * common
+    return (common > 0) & ((100 + percent) * apart <= (100 - percent) * (n[:, None] + n[None, :]))
+
+
+def linked_sets(sets: list[np.ndarray], block: np.ndarray, percent: int, levels: np.ndarray) -> list[tuple[int, int]]:
+    """Links that join the sets similar enough: one less than the members of each
+    group. With sets of two blocks, only those of different blocks are compared."""
+    n = np.array([len(s) for s in sets])
+    close = _comparable(n, block, percent)
     for order in _ORDERS:
         if not close.any():
             return []
-        close &= _shared([_first(s, order, percent, levels) for s in sets]) > 0
+        close &= _may_link([_first(s, order, percent, levels) for s in sets], n, order, percent, levels)
     rows = np.flatnonzero(close.any(axis=1))
     if not len(rows):
         return []
