@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portflow.llm.benchmark_overlap import benchmark_overlap
+from portflow.llm.language import language_of, train_languages
 from portflow.llm.similar_documents import similar_documents
 from portflow.llm.text_quality import quality_score, train_quality
 
@@ -35,3 +36,11 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _held_out(parts: int, part: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % parts == part
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learnt from two thirds of those that state it."""
+    docs, held_out = _table(spark, data_dir, "documents"), _held_out(3, 1)
+    model = train_languages(docs.where(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"), language_of(model, F.col("text")).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
