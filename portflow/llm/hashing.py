@@ -76,9 +76,15 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the white-space separated words of all texts, letters A-Z
     lower-cased, and the index of each text's first word (one more than texts)."""
+    return word_spans(texts)[:2]
+
+
+def word_spans(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """As `word_hashes`, with the first byte of each word and the one after its last."""
     raw, bounds = text_buffers(texts)
     if not len(raw):
-        return np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64)
+        none = np.zeros(0, np.int64)
+        return none.astype(np.uint64), np.zeros(len(texts) + 1, np.int64), none, none
     inside = ~_SPACE[raw]
     starts = inside.copy()
     starts[1:] &= ~inside[:-1]
@@ -94,7 +100,7 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     sums = np.zeros(len(raw) + 1, dtype=np.uint64)
     np.cumsum(_BYTE_VALUES[_LOWER[raw]] * up[: len(raw)], out=sums[1:])
     hashes = mix((sums[end] - sums[begin]) * down[begin] + (end - begin).astype(np.uint64))
-    return hashes, np.searchsorted(begin, bounds)
+    return hashes, np.searchsorted(begin, bounds), begin, end
 
 
 def sequence_hashes(words: np.ndarray, size: int) -> np.ndarray:

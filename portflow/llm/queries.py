@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import os
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from portflow.llm.benchmark_overlap import benchmark_overlap
+from portflow.llm.fingerprints import edit_response, train_lexicon
 from portflow.llm.language import language_of, train_languages
 from portflow.llm.similar_documents import similar_documents
 from portflow.llm.text_quality import quality_score, train_quality
+from portflow.llm.token_store import read_tokens, write_tokens
+from portflow.session import work_dir
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -44,3 +50,24 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = train_languages(docs.where(~held_out))
     found = docs.select("doc_id", held_out.alias("held_out"), language_of(model, F.col("text")).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint of every document, and how it responds to replacing half the text."""
+    docs = _table(spark, data_dir, "documents")
+    return edit_response(docs, train_lexicon(docs))
+
+
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every document to a new token store and describe what the store holds."""
+    folder = work_dir(spark, "tokens", uuid.uuid4().hex)
+    write_tokens(_table(spark, data_dir, "documents"), folder, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    rows = read_tokens(spark, folder).select(
+        "part", "place", F.col("id").alias("doc_id"), (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"),
+        F.crc32("tokens").alias("ids_crc32")).checkpoint()
+    # One row per file of the store, so its running total is a small job.
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = rows.groupBy("part").agg(F.sum("n_tokens").alias("tokens")).select("part", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("earlier"))
+    inside = Window.partitionBy("part").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    start = F.col("earlier") + F.coalesce(F.sum("n_tokens").over(inside), F.lit(0))
+    return rows.join(parts, "part").select("doc_id", start.alias("start"), "n_tokens", "ids_crc32")
