@@ -73,6 +73,21 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _cache["up"], _cache["down"]
 
 
+def spans(inside: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First index, and the one after the last, of each run of true values; runs
+    end where a text begins."""
+    if not len(inside):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    starts, ends = inside.copy(), inside.copy()
+    starts[1:] &= ~inside[:-1]
+    firsts = bounds[:-1][bounds[:-1] < len(inside)]
+    starts[firsts] = inside[firsts]
+    ends[:-1] &= ~inside[1:]
+    lasts = bounds[1:][bounds[1:] > 0] - 1
+    ends[lasts] = inside[lasts]
+    return np.flatnonzero(starts), np.flatnonzero(ends) + 1
+
+
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the white-space separated words of all texts, letters A-Z
     lower-cased, and the index of each text's first word (one more than texts)."""
@@ -85,17 +100,7 @@ def word_spans(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
     if not len(raw):
         none = np.zeros(0, np.int64)
         return none.astype(np.uint64), np.zeros(len(texts) + 1, np.int64), none, none
-    inside = ~_SPACE[raw]
-    starts = inside.copy()
-    starts[1:] &= ~inside[:-1]
-    firsts = bounds[:-1][bounds[:-1] < len(raw)]
-    starts[firsts] = inside[firsts]
-    begin = np.flatnonzero(starts)
-    ends = inside.copy()
-    ends[:-1] &= ~inside[1:]
-    lasts = bounds[1:][bounds[1:] > 0] - 1
-    ends[lasts] = inside[lasts]
-    end = np.flatnonzero(ends) + 1
+    begin, end = spans(~_SPACE[raw], bounds)
     up, down = _power_tables(len(raw) + 1)
     sums = np.zeros(len(raw) + 1, dtype=np.uint64)
     np.cumsum(_BYTE_VALUES[_LOWER[raw]] * up[: len(raw)], out=sums[1:])

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from portflow.llm.benchmark_overlap import benchmark_overlap
 from portflow.llm.fingerprints import edit_response, train_lexicon
 from portflow.llm.language import language_of, train_languages
+from portflow.llm.secret_scan import secrets_in, train_secrets
 from portflow.llm.similar_documents import similar_documents
 from portflow.llm.text_quality import quality_score, train_quality
 from portflow.llm.token_store import read_tokens, write_tokens
@@ -71,3 +72,14 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     inside = Window.partitionBy("part").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
     start = F.col("earlier") + F.coalesce(F.sum("n_tokens").over(inside), F.lit(0))
     return rows.join(parts, "part").select("doc_id", start.alias("start"), "n_tokens", "ids_crc32")
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credentials in every document: how many each pattern finds, and all spans."""
+    docs = _table(spark, data_dir, "documents")
+    found = docs.select("doc_id", secrets_in(train_secrets(docs), F.col("text")).alias("found"))
+    listed = lambda spans: F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
+    count = lambda kind: F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long")
+    return found.select(
+        "doc_id", count("assign").alias("n_assign"), count("access").alias("n_access"), count("hex").alias("n_hex"),
+        F.sha2(listed(F.filter("found", lambda s: s["kind"] != "learned")), 256).alias("base_sha256"), listed("found").alias("spans"))
