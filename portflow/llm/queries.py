@@ -9,8 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from portflow.llm.benchmark_overlap import benchmark_overlap
+from portflow.llm.example_pages import example_pages
 from portflow.llm.fingerprints import edit_response, train_lexicon
 from portflow.llm.language import language_of, train_languages
+from portflow.llm.main_text import main_text, train_main_text
 from portflow.llm.secret_scan import secrets_in, train_secrets
 from portflow.llm.similar_documents import similar_documents
 from portflow.llm.text_quality import quality_score, train_quality
@@ -83,3 +85,10 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         "doc_id", count("assign").alias("n_assign"), count("access").alias("n_access"), count("hex").alias("n_hex"),
         F.sha2(listed(F.filter("found", lambda s: s["kind"] != "learned")), 256).alias("base_sha256"), listed("found").alias("spans"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    pages = _table(spark, data_dir, "pages")
+    texts = pages.select("page_id", "url", main_text(train_main_text(example_pages()), F.col("html")).alias("text"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
