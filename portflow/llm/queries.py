@@ -13,10 +13,11 @@ from portflow.llm.example_pages import example_pages
 from portflow.llm.fingerprints import edit_response, train_lexicon
 from portflow.llm.language import language_of, train_languages
 from portflow.llm.main_text import main_text, train_main_text
+from portflow.llm.packing import pack_documents
 from portflow.llm.secret_scan import secrets_in, train_secrets
 from portflow.llm.similar_documents import similar_documents
 from portflow.llm.text_quality import quality_score, train_quality
-from portflow.llm.token_store import read_tokens, write_tokens
+from portflow.llm.token_store import read_tokens, token_count, write_tokens
 from portflow.session import work_dir
 
 
@@ -61,10 +62,14 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     return edit_response(docs, train_lexicon(docs))
 
 
+def tokenizer_file() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every document to a new token store and describe what the store holds."""
     folder = work_dir(spark, "tokens", uuid.uuid4().hex)
-    write_tokens(_table(spark, data_dir, "documents"), folder, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    write_tokens(_table(spark, data_dir, "documents"), folder, tokenizer_file())
     rows = read_tokens(spark, folder).select(
         "part", "place", F.col("id").alias("doc_id"), (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"),
         F.crc32("tokens").alias("ids_crc32")).checkpoint()
@@ -92,3 +97,9 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = _table(spark, data_dir, "pages")
     texts = pages.select("page_id", "url", main_text(train_main_text(example_pages()), F.col("html")).alias("text"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in training sequences of 512 to 8192 tokens."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return pack_documents(docs, token_count(tokenizer_file(), F.col("text")))

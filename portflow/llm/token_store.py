@@ -27,7 +27,7 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portflow.llm.hashing import chunks, text_buffers, word_spans
@@ -101,6 +101,16 @@ def encoder(tokenizer_file: str) -> WordEncoder:
     return _encoders[tokenizer_file]
 
 
+def token_count(tokenizer_file: str, text: Column) -> Column:
+    """Number of tokens of each text, with one more to end it."""
+
+    @F.arrow_udf("long")
+    def count(texts: pa.Array) -> pa.Array:
+        return pa.array([len(ids) + 1 for ids in encoder(tokenizer_file).encode(texts)], pa.int64())
+
+    return count(text)
+
+
 def _open(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(uri)
 
