@@ -8,7 +8,7 @@ parser from accepting looser spellings.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from portflow.functions.common import as_col
@@ -43,6 +43,12 @@ def parse_day_strict(col: str | Column, what: str = "date") -> Column:
     ).otherwise(day)
 
 
+def require_days(df: DataFrame, col: str, what: str = "date") -> None:
+    """Fails, before any row is used, when a non-null text of ``col`` is not a
+    valid day. Reads only that column."""
+    df.agg(F.max(parse_day_strict(col, what))).collect()
+
+
 def quarter_start(col: str | Column) -> Column:
     """First day of the calendar quarter."""
     return F.trunc(as_col(col), "quarter")

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from portflow.functions.common import as_col
 from portflow.functions.text import strip_outer
 
-# Exact type used to add money values read from text, so that sums and the
-# ranks taken on them do not depend on the order of addition.
-EXACT = "decimal(38,6)"
+# Texts that fit an exact type with room for their sum.
+_EXACT_TEXT = r"^[+-]?[0-9]{1,28}(\.[0-9]{1,6})?$"
+_EXACT = "decimal(34,6)"
 
 
 def is_plain_decimal(col: str | Column) -> Column:
@@ -22,11 +22,23 @@ def is_plain_decimal(col: str | Column) -> Column:
     return F.coalesce(strip_outer(col).rlike(r"^[+-]?[0-9]+(\.[0-9]+)?$"), F.lit(False))
 
 
-def plain_decimal(col: str | Column, exact: bool = False) -> Column:
+def plain_decimal(col: str | Column) -> Column:
     """The number in the text when it is a plain decimal, else null."""
+    return F.when(is_plain_decimal(col), strip_outer(col).try_cast("double"))
+
+
+def sum_plain(col: str | Column) -> Column:
+    """Sum of the plain decimals among the texts, null when there is none.
+
+    Numbers of up to 28 digits before the point and six after it are added
+    exactly, so that equal sums are equal whatever the order of addition; all
+    others are added as doubles.
+    """
     c = strip_outer(col)
-    value = F.when(is_plain_decimal(col), c.try_cast(EXACT))
-    return value if exact else value.cast("double")
+    fits = c.rlike(_EXACT_TEXT)
+    exact = F.sum(F.when(fits, c.try_cast(_EXACT))).cast("double")
+    rest = F.sum(F.when(~fits, plain_decimal(col)))
+    return F.when(exact.isNotNull() | rest.isNotNull(), F.coalesce(exact, F.lit(0.0)) + F.coalesce(rest, F.lit(0.0)))
 
 
 def zero_if_null(col: str | Column) -> Column:

@@ -55,7 +55,7 @@ def country_regions(countries: DataFrame, deduped: bool = False) -> DataFrame:
         F.col("continent_name").alias("region"),
         short_name("country_name").alias("label"),
         F.col("country_name").alias("name"),
-    ).where(F.col("key").isNotNull())
+    ).where(F.col("key") != "")
     if deduped:
         meta = one_per_key(meta, "key", ["region", "name"], key_name="__k").drop("__k")
     return meta.drop("name")
@@ -120,10 +120,10 @@ def flow_inputs(spark: SparkSession, data_dir: str):
     def path(name: str) -> str:
         return table_path(data_dir, name)
 
-    arrivals, _ = checked_source(spark, "arrivals", path("arrivals"), ["poe", "country", "date", "arrivals"],
-                                 reader=lambda s, p: read_table(s, data_dir, "arrivals"))
-    poe, _ = checked_source(spark, "poe", path("poe"), ["poe", "state"],
-                            reader=lambda s, p: read_table(s, data_dir, "poe"))
+    # The check needs the files' own columns, which a declared schema would hide.
+    checked_source(spark, "arrivals", path("arrivals"), ["poe", "country", "date", "arrivals"])
+    checked_source(spark, "poe", path("poe"), ["poe", "state"])
+    arrivals, poe = read_table(spark, data_dir, "arrivals"), read_table(spark, data_dir, "poe")
     meta, _ = checked_source(spark, "countries", path("countries"), list(COUNTRY_SYNONYMS), required=False,
                              normalize=_canonical_name)
     fallback = None

@@ -7,7 +7,7 @@ WITH dated AS (
 meta_all AS (
   SELECT upper(regexp_replace(Three_Letter_Country_Code, '^[\s\x0b\x1c-\x1f\x85\p{Z}]+|[\s\x0b\x1c-\x1f\x85\p{Z}]+$', '', 'g')) AS key, Continent_Name AS region,
          regexp_replace(split_part(Country_Name, ',', 1), '^[\s\x0b\x1c-\x1f\x85\p{Z}]+|[\s\x0b\x1c-\x1f\x85\p{Z}]+$', '', 'g') AS label, Country_Name AS name
-  FROM countries WHERE Three_Letter_Country_Code IS NOT NULL
+  FROM countries WHERE trim(Three_Letter_Country_Code) <> ''
 ),
 meta AS (SELECT key, region, label FROM meta_all),
 flow AS (

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portflow.functions.dates import parse_day, quarter_start
-from portflow.functions.numbers import plain_decimal
+from portflow.functions.numbers import sum_plain
 from portflow.operators.windows import growth_by_rows, rebase_index
 from portflow.plans.feed import dated, sum0
 from portflow.sources.tables import Tables
@@ -33,7 +33,7 @@ def headline_quarters(gdp: DataFrame, series: str = "abs", sector: str = "p0") -
     return (
         rows.where(F.col("day").isNotNull())
         .groupBy(quarter_start("day").alias("Quarter"))
-        .agg(F.coalesce(F.sum(plain_decimal("value", exact=True)), F.lit(0)).alias("GDP"))
+        .agg(F.coalesce(sum_plain("value"), F.lit(0.0)).alias("GDP"))
     )
 
 
@@ -132,7 +132,7 @@ def undated_share(arrivals: DataFrame, gdp: DataFrame) -> DataFrame:
         gdp.where((F.col("series") == "abs") & (F.col("sector") == "p0") & parse_day("date").isNull())
         .agg(
             F.count(F.lit(1)).alias("n_rows"),
-            F.coalesce(F.sum(plain_decimal("value", exact=True)), F.lit(0)).cast("double").alias("total"),
+            F.coalesce(sum_plain("value"), F.lit(0.0)).alias("total"),
         )
         .select(F.lit("gdp").alias("source"), "n_rows", "total")
     )

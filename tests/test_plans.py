@@ -103,7 +103,14 @@ def test_strict_growth_fails_on_a_bad_date_and_works_on_clean_rows(spark):
     assert abs_only == [100.0, 150.0]
     bad = write_tables(spark, {"arrivals": clean + [feed("Alpha Port", "FRD", "2023-02-30", 1)], "gdp": gdp_rows})
     with pytest.raises(Exception, match="unreadable"):
-        sectors.sector_growth(spark, bad).collect()
+        sectors.sector_growth(spark, bad, strict=True).count()
+    assert sectors.sector_growth(spark, bad).count() == 2
+    other = gdp_rows + [("growth_yoy", "2023-13-01", "p9", "1", "expenditure")]
+    bad = write_tables(spark, {"arrivals": clean, "gdp": other})
+    with pytest.raises(Exception, match="unreadable"):
+        sectors.sector_growth_abs_only(spark, bad, strict=True).count()
+    with pytest.raises(Exception, match="unreadable"):
+        gdp.gdp_dates_strict(spark, bad).count()
 
 
 def test_current_counts_keep_latest_delivery_and_merge_idempotently(spark):
