@@ -28,9 +28,9 @@ QUERIES: dict[str, Query] = {
     "entry_type_shares_by_year": entry_points.entry_type_shares_by_year,
     "recovery_by_entry_type": entry_points.recovery_by_entry_type,
     "calendar_growth_by_entry_point": entry_points.calendar_growth_by_entry_point,
-    "flow_detail": flow.flow_detail,
-    "flow_by_country_entry": flow.flow_by_country_entry,
-    "flow_by_region": flow.flow_by_region,
+    "flow_detail": jobs.flow_detail,
+    "flow_by_country_entry": jobs.flow_by_country_entry,
+    "flow_by_region": jobs.flow_by_region,
     "flow_detail_deduped_countries": flow.flow_detail_deduped_countries,
     "flow_rollup_levels": flow.flow_rollup_levels,
     "flow_detail_without_metadata": flow.flow_detail_without_metadata,
@@ -67,12 +67,12 @@ QUERIES: dict[str, Query] = {
     "sector_hierarchy_rollup": gdp.sector_hierarchy_rollup,
     "published_growth_check": gdp.published_growth_check,
     "tourism_share_of_output": gdp.tourism_share_of_output,
-    "sector_ranks": sectors.sector_ranks,
-    "sector_change": sectors.sector_change,
+    "sector_ranks": jobs.sector_ranks,
+    "sector_change": jobs.sector_change,
     "sector_shares": sectors.sector_shares,
-    "sector_growth": sectors.sector_growth,
-    "sector_growth_abs_only": sectors.sector_growth_abs_only,
-    "quarterly_series": series.quarterly_series,
+    "sector_growth": jobs.sector_growth,
+    "sector_growth_abs_only": jobs.sector_growth_abs_only,
+    "quarterly_series": jobs.quarterly_series,
     "quarterly_series_with_growth": series.quarterly_series_with_growth,
     "indexed_series": series.indexed_series,
     "headline_growth": series.headline_growth,

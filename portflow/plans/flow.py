@@ -372,7 +372,7 @@ def missing_countries(arrivals: DataFrame, countries: DataFrame) -> DataFrame:
         .groupBy("country")
         .agg(F.count(F.lit(1)).alias("n_rows"))
     )
-    known = countries.select(normalize_key("Three_Letter_Country_Code").alias("__c")).where(
+    known = canonical_countries(countries).select(normalize_key("three_letter_country_code").alias("__c")).where(
         F.col("__c").isNotNull() & (F.col("__c") != "")
     )
     return counts.join(bounded_broadcast(known), F.col("country") == F.col("__c"), "left_anti")

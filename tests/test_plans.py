@@ -128,8 +128,19 @@ def test_current_counts_keep_latest_delivery_and_merge_idempotently(spark):
     rows = table.current().collect()
     assert [(r.arrivals, r.arrivals_male, r.arrivals_female, r.loaded_at, r.n_versions) for r in rows] == [
         (15, 5, None, t2, 2)]
-    n = table.latest()
-    assert table.merge(ingest.state_rows(spark.createDataFrame(first, schema)), snapshot=n) == n
+    n = table.merge(ingest.state_rows(spark.createDataFrame(first, schema)), "stream", 0)
+    assert table.merge(ingest.state_rows(spark.createDataFrame(newer, schema)), "stream", 0) == n
+    assert table.merge(ingest.state_rows(spark.createDataFrame(newer, schema)), "another stream", 0) == n + 1
+
+
+def test_a_small_delivery_rewrites_only_its_month(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    table = ingest.CurrentCountsTable(spark, folder)
+    rows = lambda *r: ingest.state_rows(spark.createDataFrame(list(r), SCHEMAS["arrivals"]))
+    table.merge(rows(*[feed("Alpha Port", "FRD", f"2023-0{m}-01", m) for m in range(1, 7)]))
+    table.merge(rows(feed("Alpha Port", "FRD", "2023-05-02", 50)))
+    assert [d for d in os.listdir(f"{folder}/merge-00000001/rows") if "month" in d] == ["month=2023-05"]
+    assert sorted(r.arrivals for r in table.current().collect()) == [1, 2, 3, 4, 5, 6, 50]
 
 
 def test_current_counts_of_a_busy_key_match_a_brute_force(spark):
