@@ -35,6 +35,8 @@ from portflow.llm.ordering import in_id_order
 
 _MAGIC = b"TOKENS01"
 _DICTIONARY = "ids.dictionary"
+#: The tokenizer returns about a kilobyte for each word.
+_ENCODED_AT_ONCE = 4000
 
 
 @dataclass
@@ -59,13 +61,17 @@ class WordEncoder:
     def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
         if len(self.known) > self.most_words:
             self.known, self.starts, self.sizes, self.ids = self.known[:0], self.starts[:0], self.sizes[:0], self.ids[:0]
-        found = [e.ids for e in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        sizes = np.array([len(f) for f in found], dtype=np.int64)
+        sizes, ids = [], [self.ids]
+        for start in range(0, len(words), _ENCODED_AT_ONCE):
+            found = [e.ids for e in self._tokenizer.encode_batch_fast(words[start : start + _ENCODED_AT_ONCE], add_special_tokens=False)]
+            sizes += [len(f) for f in found]
+            ids.append(np.array([i for f in found for i in f], dtype=np.uint32))
+        sizes = np.array(sizes, dtype=np.int64)
         at = np.searchsorted(self.known, hashes)
         self.starts = np.insert(self.starts, at, len(self.ids) + np.cumsum(sizes) - sizes)
         self.sizes = np.insert(self.sizes, at, sizes)
         self.known = np.insert(self.known, at, hashes)
-        self.ids = np.concatenate([self.ids, np.array([i for f in found for i in f], dtype=np.uint32)])
+        self.ids = np.concatenate(ids)
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """Ids of each text; none for null and blank ones."""
