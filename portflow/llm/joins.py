@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def select_ids(docs: DataFrame, ids: DataFrame, how: str, id_col: str = "doc_id", broadcast_ids: int = 1_000_000) -> DataFrame:
-    """Rows of `docs` whose id is in the only column of `ids` (`how` "left_semi"), or
-    is not ("left_anti"). Null ids are equal to each other.
+def sent_if_small(rows: DataFrame, most_rows: int = 500_000) -> DataFrame:
+    """The same rows, computed once, to be joined with a large table: up to
+    `most_rows` of them are sent to the large table, which then stays where it is;
+    with more, both are shuffled to meet."""
+    rows = rows.checkpoint()
+    return F.broadcast(rows) if rows.count() <= most_rows else rows
+
 
-    Up to `broadcast_ids` ids are sent to the documents, which then stay where they
-    are; with more, documents and ids are shuffled to meet."""
-    ids = ids.toDF("wanted").distinct().checkpoint()
-    if ids.count() <= broadcast_ids:
-        ids = F.broadcast(ids)
-    return docs.join(ids, docs[id_col].eqNullSafe(F.col("wanted")), how)
+def select_ids(docs: DataFrame, ids: DataFrame, how: str, id_col: str = "doc_id") -> DataFrame:
+    """Rows of `docs` whose id is in the only column of `ids` (`how` "left_semi"), or
+    is not ("left_anti"). Null ids are equal to each other."""
+    return docs.join(sent_if_small(ids.toDF("wanted").distinct()), docs[id_col].eqNullSafe(F.col("wanted")), how)

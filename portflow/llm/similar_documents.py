@@ -2,17 +2,18 @@
 candidates under several global token orders at once.
 
 Two texts whose shingle sets have a Jaccard similarity of at least t must share
-a shingle among the first n - ceil(t n) + 1 of each set, whichever order all
-shingles are put in. Texts are therefore brought together by their first
-shingles under one order, compared only where they also share enough of their
+k shingles among the first n - ceil(t n) + k of each set, whichever order all
+shingles are put in. Texts that share so many with any others are therefore
+brought together by their first shingles under one order, compared only where they also share enough of their
 first shingles under every order, and then verified on their whole sets. "Enough"
 follows from how many elements two sets may differ in: those that one has and the
 other lacks can be counted up to the last rank that both lists of first shingles
 reach.
 
-All orders put shingles that occur in few texts first, by counts kept in a
-fixed number of hashed counters; they break ties differently. Counters shared by
-several shingles make an order less selective, never wrong.
+All orders begin with the same random share of all shingles, those that occur in
+few texts first, by counts kept in a fixed number of hashed counters; they break
+ties differently. Counters shared by several shingles make an order less
+selective, never wrong.
 
 The job is linear in the number of texts but for groups of different texts that
 resemble each other: these are split into blocks that are compared two by two in
@@ -20,6 +21,7 @@ separate tasks, which return only the links that join them.
 """
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -27,11 +29,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from portflow.llm.components import connected_components
+from portflow.llm.counters import counter, hashed_counts
 from portflow.llm.hashing import chunks, mix, sequence_hashes, shingle_sets, word_hashes
+from portflow.llm.joins import sent_if_small
 
-_COUNTER_BITS = 22
-_SLICES = 64
 _ORDERS = (0x1F3D5B79, 0x2E4C6A88, 0x3B597795)
+_SPARE_PERCENT = 3
 _MATRIX_COLUMNS = 4096
 
 
@@ -49,23 +52,26 @@ def similar_documents(docs: DataFrame, shingle: int = 3, percent: int = 90, id_c
     other columns are ignored.
     """
     given = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    levels = _rarity_levels(given, shingle)
+    orders = _Orders.over(given.select("text"), shingle, percent)
     id_type = given.schema["id"].dataType.simpleString()
-    rows = given.mapInArrow(
-        _described(shingle, percent, levels), f"id {id_type}, n long, set binary, first array<long>"
-    ).checkpoint()
+    described = given.mapInArrow(
+        _described(shingle, percent, orders), f"id {id_type}, n long, set binary, first array<long>")
     one = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "n", "first"))
-    sets = rows.where("n > 0").groupBy("set").agg(one.alias("one")).select("set", "one.id", "one.n", "one.first").checkpoint()
+    sets = described.where("n > 0").groupBy("set").agg(one.alias("one")).select(
+        "set", F.xxhash64("set").alias("key"), "one.id", "one.n", "one.first").checkpoint()
     # Different sets of few shingles differ too much to be linked.
-    index = sets.where(100 * F.col("n") >= percent * (F.col("n") + 1)).select("set", F.explode("first").alias("token"))
-    shared = index.groupBy("token").agg(F.min("set").alias("centre"), F.count("*").alias("texts")).where("texts > 1")
-    near = index.join(shared, "token").select("centre", "set").distinct().join(sets, "set")
+    index = sets.where(100 * F.col("n") >= percent * (F.col("n") + 1)).select("key", F.explode("first").alias("token")).repartition("token")
+    shared = index.groupBy("token").agg(F.min("key").alias("centre"), F.count("*").alias("texts")).where("texts > 1")
+    met = index.join(shared, "token").groupBy("key").agg(F.count("*").alias("met"), F.collect_set("centre").alias("centres"))
+    smallest = F.ceil(F.col("n") * percent / 100)
+    near = sets.join(sent_if_small(met), "key").where(F.col("met") >= _spare(smallest)).withColumn("centre", F.explode("centres"))
     size = {"texts": block_texts, "shingles": block_shingles}
-    met = _in_blocks(near.select("centre", "set", "n", "first"), **size)
-    members = met.groupBy("centre", "a", "b").applyInArrow(_with_candidates(percent, levels), "centre binary, set binary").distinct()
-    members = members.join(sets.select("set", "id", "n"), "set").checkpoint()
-    met = _in_blocks(members.select("centre", "set", "n"), **size).join(_texts_of(given, members, shingle), "set")
-    links = met.groupBy("centre", "a", "b").applyInArrow(_linked(percent, levels), "one binary, two binary")
+    gathered = _in_blocks(near.select("centre", "set", "n", "first"), **size)
+    possible = gathered.groupBy("centre", "a", "b").applyInArrow(_possible(percent, orders), "one binary, two binary")
+    families = connected_components(possible).select(F.col("node").alias("set"), F.col("component").alias("centre"))
+    members = _in_blocks(families.join(sets.select("set", "id", "n"), "set"), **size)
+    links = _texts_of(given, members, shingle).groupBy("centre", "a", "b").applyInArrow(_linked(percent, orders), "one binary, two binary")
+    rows = given.mapInArrow(_keyed(shingle), f"id {id_type}, n long, set binary")
     groups = connected_components(links).withColumnRenamed("node", "set")
     whole = sets.select("set", "id").join(groups, "set")
     least = whole.groupBy("component").agg(F.min("id").alias("least_id"))
@@ -78,48 +84,44 @@ def similar_documents(docs: DataFrame, shingle: int = 3, percent: int = 90, id_c
     )
 
 
-def _rarity_levels(given: DataFrame, shingle: int) -> np.ndarray:
-    """Logarithmic level of each hashed counter of shingles over all texts: a
-    table of fixed size, whatever the number of texts."""
-    width = (1 << _COUNTER_BITS) // _SLICES
+@dataclass(frozen=True)
+class _Orders:
+    """The global orders: which shingles come early, and how rare those are."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << _COUNTER_BITS, dtype=np.uint32)
-        for batch in batches:
-            for _, texts in chunks(batch.column(0)):
-                runs = sequence_hashes(word_hashes(texts)[0], shingle)
-                np.add.at(counts, (runs >> np.uint64(64 - _COUNTER_BITS)).astype(np.int64), 1)
-        parts = np.minimum(counts, 65535).astype(np.uint16).reshape(_SLICES, width)
-        yield pa.record_batch({"slice": pa.array(range(_SLICES), pa.int32()), "counts": pa.array([p.tobytes() for p in parts], pa.binary())})
-
-    def add(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(width)
-        for batch in batches:
-            for part in batch.column("counts"):
-                total += np.frombuffer(part.as_buffer(), dtype=np.uint16)
-        level = np.minimum(np.round(4 * np.log2(total + 1)), 255).astype(np.uint8)
-        yield pa.record_batch({"slice": pa.array([key[0].as_py()], pa.int32()), "levels": pa.array([level.tobytes()], pa.binary())})
+    bits: int
+    levels: np.ndarray
+
+    @classmethod
+    def over(cls, texts: DataFrame, shingle: int, percent: int) -> "_Orders":
+        """Orders by the counts of early shingles over all texts. They are about
+        twice as many as the first shingles that similar sets are sought by."""
+        bits = max(0, int(np.log2(100 / (1.9 * (100 - percent + _SPARE_PERCENT)))))
+
+        def early(part: pa.Array) -> np.ndarray:
+            runs = sequence_hashes(word_hashes(part)[0], shingle)
+            return runs[runs & np.uint64((1 << bits) - 1) == 0]
 
-    counted = given.select("text").mapInArrow(count, "slice int, counts binary")
-    levels = np.zeros((_SLICES, width), dtype=np.uint8)
-    for part, level in counted.groupBy("slice").applyInArrow(add, "slice int, levels binary").collect():
-        levels[part] = np.frombuffer(level, dtype=np.uint8)
-    return levels.ravel()
+        return cls(bits, np.minimum(np.round(4 * np.log2(hashed_counts(texts, early) + 1)), 127).astype(np.uint8))
 
+    def rank(self, shingles: np.ndarray, order: int) -> np.ndarray:
+        """Place of each shingle in one of the orders."""
+        late = (shingles & np.uint64((1 << self.bits) - 1) != 0).astype(np.uint64) << np.uint64(63)
+        level = self.levels[counter(shingles)].astype(np.uint64) << np.uint64(56)
+        return late | level | mix(shingles + np.uint64(order)) >> np.uint64(8)
 
-def _rank(shingles: np.ndarray, order: int, levels: np.ndarray) -> np.ndarray:
-    """Place of each shingle in one of the global orders."""
-    level = levels[(shingles >> np.uint64(64 - _COUNTER_BITS)).astype(np.int64)].astype(np.uint64)
-    return level << np.uint64(56) | mix(shingles + np.uint64(order)) >> np.uint64(8)
 
+def _spare(n):
+    """How many first shingles a set of n has to share with one similar enough."""
+    return n * _SPARE_PERCENT // 100 + 1 if isinstance(n, int) else F.floor(n * _SPARE_PERCENT / 100) + 1
 
-def _first(shingles: np.ndarray, order: int, percent: int, levels: np.ndarray) -> np.ndarray:
-    """The shingles that come first under one global order, as many as any text
-    similar enough must share one of."""
-    keep = len(shingles) + (-percent * len(shingles) // 100) + 1
+
+def _first(shingles: np.ndarray, order: int, percent: int, orders: _Orders) -> np.ndarray:
+    """The shingles that come first under one global order: as many as a similar
+    set may lack, and those to spare."""
+    keep = len(shingles) + (-percent * len(shingles) // 100) + _spare(len(shingles))
     if keep >= len(shingles):
         return shingles
-    return shingles[np.argpartition(_rank(shingles, order, levels), keep - 1)[:keep]]
+    return shingles[np.argpartition(orders.rank(shingles, order), keep - 1)[:keep]]
 
 
 def _set_key(shingles: np.ndarray) -> bytes:
@@ -127,14 +129,14 @@ def _set_key(shingles: np.ndarray) -> bytes:
     return np.array([mix(shingles).sum(), mix(shingles ^ np.uint64(_ORDERS[0])).sum()], dtype=np.uint64).tobytes()
 
 
-def _described(shingle: int, percent: int, levels: np.ndarray) -> Callable:
+def _described(shingle: int, percent: int, orders: _Orders) -> Callable:
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             n, keys, first = [], [], []
             for s in shingle_sets(batch.column("text"), shingle):
                 n.append(len(s))
                 keys.append(_set_key(s))
-                first.append(_first(s, _ORDERS[0], percent, levels) if len(s) else s)
+                first.append(_first(s, _ORDERS[0], percent, orders) if len(s) else s)
             flat = np.concatenate(first).view(np.int64) if first else np.zeros(0, np.int64)
             starts = np.concatenate([[0], np.cumsum([len(f) for f in first])]).astype(np.int32)
             yield pa.record_batch({
@@ -145,21 +147,32 @@ def _described(shingle: int, percent: int, levels: np.ndarray) -> Callable:
     return describe
 
 
-def _texts_of(given: DataFrame, members: DataFrame, shingle: int, broadcast_ids: int = 1_000_000) -> DataFrame:
-    """Whole shingle sets of the texts in `members`. Up to `broadcast_ids` ids are
-    sent to the texts; with more, texts and ids are shuffled to meet."""
+def _keyed(shingle: int) -> Callable:
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [(len(s), _set_key(s)) for s in shingle_sets(batch.column("text"), shingle)]
+            yield pa.record_batch({
+                "id": batch.column("id"), "n": pa.array([n for n, _ in found], pa.int64()), "set": pa.array([k for _, k in found], pa.binary())})
+
+    return describe
+
+
+def _texts_of(given: DataFrame, members: DataFrame, shingle: int) -> DataFrame:
+    """The members with their whole shingle sets, from the texts of their ids."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, texts in chunks(batch.column("text")):
+            for start, texts in chunks(batch.column("text")):
                 found = list(shingle_sets(texts, shingle))
-                yield pa.record_batch({"set": pa.array([_set_key(s) for s in found], pa.binary()), "shingles": pa.array([s.tobytes() for s in found], pa.binary())})
+                part = pa.Table.from_batches([batch.slice(start, len(texts)).select(["centre", "a", "b", "own", "set"])])
+                part = part.append_column("shingles", pa.array([s.tobytes() for s in found], pa.binary()))
+                # Another text may have the same id.
+                same = [_set_key(s) == key for s, key in zip(found, part["set"].to_pylist())]
+                yield from part.filter(pa.array(same, pa.bool_())).to_batches()
 
-    wanted = members.select(F.col("id").alias("wanted")).distinct()
-    if members.count() <= broadcast_ids:
-        wanted = F.broadcast(wanted)
-    texts = given.join(wanted, F.col("id").eqNullSafe(F.col("wanted")), "left_semi").select("text")
-    return texts.mapInArrow(sets, "set binary, shingles binary").dropDuplicates(["set"])
+    wanted = sent_if_small(members.withColumnRenamed("id", "wanted").drop("n"))
+    texts = given.join(wanted, F.col("id").eqNullSafe(F.col("wanted")))
+    return texts.select("text", "centre", "a", "b", "own", "set").mapInArrow(sets, "centre binary, a int, b int, own int, set binary, shingles binary")
 
 
 def _in_blocks(members: DataFrame, texts: int, shingles: int) -> DataFrame:
@@ -175,26 +188,45 @@ def _in_blocks(members: DataFrame, texts: int, shingles: int) -> DataFrame:
     )
 
 
-def _with_candidates(percent: int, levels: np.ndarray) -> Callable:
-    """Members whose first shingles under the first order allow a link."""
+def _possible(percent: int, orders: _Orders) -> Callable:
+    """Pairs that join all sets whose first shingles, under the first order, allow a
+    link: one less than the members of each group."""
 
     def keep(table: pa.Table) -> pa.Table:
         first = [f.values.to_numpy().view(np.uint64) for f in table.column("first")]
-        close = _comparable(table.column("n").to_numpy(), table.column("own").to_numpy(), percent)
-        close &= _may_link(first, table.column("n").to_numpy(), _ORDERS[0], percent, levels)
-        return table.select(["centre", "set"]).filter(pa.array(close.any(axis=1)))
+        n, keys = table.column("n").to_numpy(), table.column("set").to_pylist()
+        close = _comparable(n, table.column("own").to_numpy(), percent) & _may_link(first, n, _ORDERS[0], percent, orders)
+        return _pairs(keys, _joining(close))
 
     return keep
 
 
-def _linked(percent: int, levels: np.ndarray) -> Callable:
+def _pairs(keys: list[bytes], found: list[tuple[int, int]]) -> pa.Table:
+    return pa.table({"one": pa.array([keys[i] for i, _ in found], pa.binary()), "two": pa.array([keys[j] for _, j in found], pa.binary())})
+
+
+def _joining(close: np.ndarray) -> list[tuple[int, int]]:
+    """Pairs that join the rows of each connected part of a symmetric matrix."""
+    found, new = [], np.ones(len(close), dtype=bool)
+    for root in range(len(close)):
+        todo = [root] if new[root] else []
+        new[root] = False
+        while todo:
+            near = np.flatnonzero(close[todo.pop()] & new)
+            new[near] = False
+            todo += near.tolist()
+            found += [(root, int(j)) for j in near]
+    return found
+
+
+def _linked(percent: int, orders: _Orders) -> Callable:
     """Links between the sets of two blocks, or of one."""
 
     def compare(table: pa.Table) -> pa.Table:
         keys = table.column("set").to_pylist()
         sets = [np.frombuffer(s.as_buffer(), dtype=np.uint64) for s in table.column("shingles")]
-        found = linked_sets(sets, table.column("own").to_numpy(), percent, levels)
-        return pa.table({"one": pa.array([keys[i] for i, _ in found], pa.binary()), "two": pa.array([keys[j] for _, j in found], pa.binary())})
+        found = linked_sets(sets, table.column("own").to_numpy(), percent, orders)
+        return _pairs(keys, found)
 
     return compare
 
@@ -208,17 +240,17 @@ def _comparable(n: np.ndarray, block: np.ndarray, percent: int) -> np.ndarray:
     return close
 
 
-def _may_link(first: list[np.ndarray], n: np.ndarray, order: int, percent: int, levels: np.ndarray) -> np.ndarray:
+def _may_link(first: list[np.ndarray], n: np.ndarray, order: int, percent: int, orders: _Orders) -> np.ndarray:
     """Which two sets differ little enough in their first shingles of one order."""
     common = _shared(first)
-    ranks = [np.sort(_rank(f, order, levels)) for f in first]
+    ranks = [np.sort(orders.rank(f, order)) for f in first]
     last = np.array([r[-1] for r in ranks])
     reached = np.array([np.searchsorted(r, last, side="right") for r in ranks])
     apart = reached + reached.T - 2 * common
     return (common > 0) & ((100 + percent) * apart <= (100 - percent) * (n[:, None] + n[None, :]))
 
 
-def linked_sets(sets: list[np.ndarray], block: np.ndarray, percent: int, levels: np.ndarray) -> list[tuple[int, int]]:
+def linked_sets(sets: list[np.ndarray], block: np.ndarray, percent: int, orders: _Orders) -> list[tuple[int, int]]:
     """Links that join the sets similar enough: one less than the members of each
     group. With sets of two blocks, only those of different blocks are compared."""
     n = np.array([len(s) for s in sets])
@@ -226,24 +258,14 @@ def linked_sets(sets: list[np.ndarray], block: np.ndarray, percent: int, levels:
     for order in _ORDERS:
         if not close.any():
             return []
-        close &= _may_link([_first(s, order, percent, levels) for s in sets], n, order, percent, levels)
+        close &= _may_link([_first(s, order, percent, orders) for s in sets], n, order, percent, orders)
     rows = np.flatnonzero(close.any(axis=1))
     if not len(rows):
         return []
     n, close = n[rows], close[np.ix_(rows, rows)]
     both = _shared([sets[i] for i in rows])
     close &= 100 * both >= percent * (n[:, None] + n[None, :] - both)
-    found, new = [], np.ones(len(rows), dtype=bool)
-    for root in range(len(rows)):
-        todo = [root] if new[root] else []
-        new[root] = False
-        while todo:
-            i = todo.pop()
-            near = np.flatnonzero(close[i] & new)
-            new[near] = False
-            todo += near.tolist()
-            found += [(int(rows[root]), int(rows[j])) for j in near]
-    return found
+    return [(int(rows[i]), int(rows[j])) for i, j in _joining(close)]
 
 
 def _shared(sets: list[np.ndarray]) -> np.ndarray:
