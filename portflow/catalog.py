@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from portflow.plans import approx, countries, entry_points, feed_reports, flow, gdp, ingest, jobs, sectors, series
+from portflow.plans import approx, audit, countries, entry_points, feed_reports, flow, gdp, ingest, jobs, sectors, series
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -90,4 +90,9 @@ QUERIES: dict[str, Query] = {
     "dashboard_refresh": jobs.dashboard_refresh,
     "entry_point_share_by_state": entry_points.entry_point_share_by_state,
     "quarterly_arrivals_by_region": flow.quarterly_arrivals_by_region,
+    "arrivals_reconciliation": audit.arrivals_reconciliation,
+    "arrivals_revisions": audit.arrivals_revisions,
+    "unusual_arrival_days": audit.unusual_arrival_days,
+    "entry_point_name_repair": audit.entry_point_name_repair,
+    "output_growth_contributions": audit.output_growth_contributions,
 }
