@@ -75,7 +75,7 @@ class WordEncoder:
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """Ids of each text; none for null and blank ones."""
-        for _, part in chunks(texts, 4 << 20):
+        for _, part in chunks(texts, 1 << 20):
             hashes, first, begin, end = word_spans(part)
             distinct, where, at = np.unique(hashes, return_index=True, return_inverse=True)
             place = np.searchsorted(self.known, distinct)
