@@ -239,7 +239,7 @@ def train_languages(docs: DataFrame, lang_col: str = "lang", text_col: str = "te
         for name, found in seen.items():
             yield _counts(name, *found)
 
-    counted = known.where(~tested).mapInArrow(count, "lang string, code long, times long").groupBy("lang", "code").agg(F.sum("times").alias("times"))
+    counted = known.where(~tested).mapInArrow(count, "lang string, code long, times long").groupBy("lang", "code").agg(F.sum("times").alias("times")).checkpoint()
     names = sorted(r[0] for r in counted.select("lang").distinct().collect())
     if not names:
         raise ValueError("no text with a language to learn from")
