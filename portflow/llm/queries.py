@@ -11,13 +11,17 @@ from pyspark.sql import functions as F
 from portflow.llm.benchmark_overlap import benchmark_overlap
 from portflow.llm.example_pages import example_pages
 from portflow.llm.fingerprints import edit_response, train_lexicon
+from portflow.llm.hard_negatives import hard_negatives
 from portflow.llm.language import language_of, train_languages
 from portflow.llm.main_text import main_text, train_main_text
 from portflow.llm.packing import pack_documents
+from portflow.llm.pattern_packing import pack_texts
 from portflow.llm.secret_scan import secrets_in, train_secrets
 from portflow.llm.similar_documents import similar_documents
 from portflow.llm.text_quality import quality_score, train_quality
 from portflow.llm.token_store import read_tokens, token_count, write_tokens
+from portflow.llm.vectors import in_steps, is_finite
+from portflow.llm.whitening import fit_whitening, whiten
 from portflow.session import work_dir
 
 
@@ -103,3 +107,27 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in training sequences of 512 to 8192 tokens."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     return pack_documents(docs, token_count(tokenizer_file(), F.col("text")))
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's pieces in training sequences of 2048 tokens."""
+    return pack_texts(_table(spark, data_dir, "documents"), tokenizer_file())
+
+
+def _vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embeddings without missing and non-finite components, in steps of 1/256."""
+    rows = _table(spark, data_dir, "embeddings").where(is_finite(F.col("embedding")))
+    return rows.select("vec_id", "label", in_steps(F.col("embedding")).alias("vector"))
+
+
+def embedding_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives of every fiftieth embedding. Each seventh has the next label, so
+    that some neighbours differ in theirs."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives(_vectors(spark, data_dir).withColumn("label", label), F.col("vec_id") % 50 == 0, vector_col="vector")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on the four leading components of all of them."""
+    vectors = _vectors(spark, data_dir)
+    return whiten(vectors, fit_whitening(vectors))
