@@ -1,8 +1,8 @@
-"""Keeps or drops documents by a list of ids."""
+"""Keeps or drops documents by a list of keys."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -14,7 +14,8 @@ def sent_if_small(rows: DataFrame, most_rows: int = 500_000) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= most_rows else rows
 
 
-def select_ids(docs: DataFrame, ids: DataFrame, how: str, id_col: str = "doc_id") -> DataFrame:
-    """Rows of `docs` whose id is in the only column of `ids` (`how` "left_semi"), or
-    is not ("left_anti"). Null ids are equal to each other."""
-    return docs.join(sent_if_small(ids.toDF("wanted").distinct()), docs[id_col].eqNullSafe(F.col("wanted")), how)
+def select_keys(docs: DataFrame, key: Column, keys: DataFrame, how: str) -> DataFrame:
+    """Rows of `docs` whose `key` is in the only column of `keys` (`how` "left_semi"), or
+    is not ("left_anti"). Null keys are equal to each other."""
+    name = "_".join(["key", *docs.columns])
+    return docs.join(sent_if_small(keys.toDF(name).distinct()), key.eqNullSafe(F.col(name)), how)

@@ -35,8 +35,7 @@ from portflow.llm.ordering import in_id_order
 
 _MAGIC = b"TOKENS01"
 _DICTIONARY = "ids.dictionary"
-#: The tokenizer returns about a kilobyte for each word.
-_ENCODED_AT_ONCE = 4000
+_ENCODED_AT_ONCE = 20_000
 
 
 @dataclass
@@ -57,16 +56,26 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(self.tokenizer_file)
+        special = [(t.content, i) for i, t in self._tokenizer.get_added_tokens_decoder().items() if t.special]
+        self._mark, self._mark_id = special[-1] if special else ("", -1)
+
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words in a row, and how many each has. A special token between the
+        words lets them be encoded as one text, which takes half the time."""
+        if self._mark:
+            ids = np.array(self._tokenizer.encode_batch_fast([self._mark.join([*words, ""])], add_special_tokens=False)[0].ids, dtype=np.uint32)
+            ends = np.flatnonzero(ids == self._mark_id)
+            if len(ends) == len(words):
+                return ids[ids != self._mark_id], np.diff(ends, prepend=-1) - 1
+        # There is no such token, or a text has its name in it.
+        found = [e.ids for e in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        return np.array([i for f in found for i in f], dtype=np.uint32), np.array([len(f) for f in found], dtype=np.int64)
 
     def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
         if len(self.known) > self.most_words:
             self.known, self.starts, self.sizes, self.ids = self.known[:0], self.starts[:0], self.sizes[:0], self.ids[:0]
-        sizes, ids = [], [self.ids]
-        for start in range(0, len(words), _ENCODED_AT_ONCE):
-            found = [e.ids for e in self._tokenizer.encode_batch_fast(words[start : start + _ENCODED_AT_ONCE], add_special_tokens=False)]
-            sizes += [len(f) for f in found]
-            ids.append(np.array([i for f in found for i in f], dtype=np.uint32))
-        sizes = np.array(sizes, dtype=np.int64)
+        found = [self._encode_words(words[i : i + _ENCODED_AT_ONCE]) for i in range(0, len(words), _ENCODED_AT_ONCE)]
+        ids, sizes = [self.ids, *(i for i, _ in found)], np.concatenate([n for _, n in found])
         at = np.searchsorted(self.known, hashes)
         self.starts = np.insert(self.starts, at, len(self.ids) + np.cumsum(sizes) - sizes)
         self.sizes = np.insert(self.sizes, at, sizes)

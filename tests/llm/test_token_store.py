@@ -12,7 +12,7 @@ SCHEMA = "doc_id long, text string, id string, part int"
 
 def test_round_trip_equals_the_tokenizer(spark, data_root, scratch):
     given = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").select("doc_id", "text").collect()
-    odd = [None, "", " \n\t ", "It's ΣΑΣ Σ ΑΣ ", "a b c", "é ́x", "A" * 50000, "don't\r\nI'LL 123", "x\x00y", "İı ẞ ﬁ"]
+    odd = [None, "", " \n\t ", "It's ΣΑΣ Σ ΑΣ ", "a b c", "é ́x", "A" * 50000, "don't\r\nI'LL 123", "x\x00y", "İı ẞ ﬁ", "a <|endoftext|>b <|endoftext|> c"]
     rows = [(r.doc_id, r.text, "", 1) for r in given] + [(-5 - i, t, "", 1) for i, t in enumerate(odd)] + [(3, "again", "", 1), (None, "no id", "", 1)]
     docs = spark.createDataFrame(rows, SCHEMA).repartition(5)
     write_tokens(docs, f"{scratch}/store", FILE, part_bytes=60_000)
