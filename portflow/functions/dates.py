@@ -70,6 +70,11 @@ def month_start(col: str | Column) -> Column:
     return F.trunc(as_col(col), "month")
 
 
+def utc_day(col: str | Column) -> Column:
+    """Day of a point in time in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(as_col(col)) / 86400).cast("int"))
+
+
 def quarter_index(col: str | Column) -> Column:
     """Consecutive quarter number (year * 4 + quarter - 1), for calendar offsets."""
     c = as_col(col)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from portflow.functions.dates import parse_day
+from portflow.functions.dates import parse_day, utc_day
 from portflow.plans.feed import clean_country, dated, in_years, sum0, valid_reason, with_day
 from portflow.sources.tables import ARRIVALS_COLUMNS, Tables
 
@@ -75,8 +75,7 @@ def load_lag(arrivals: DataFrame) -> DataFrame:
     The lag is counted in whole days from the described day to the UTC date of
     ``loaded_at`` (from epoch seconds, so the session time zone plays no part).
     """
-    loaded_day = F.date_from_unix_date(F.floor(F.unix_seconds("loaded_at") / 86400).cast("int"))
-    rows = dated(arrivals).withColumn("lag", F.datediff(loaded_day, F.col("day")))
+    rows = dated(arrivals).withColumn("lag", F.datediff(utc_day("loaded_at"), F.col("day")))
     bucket = F.when(F.col("lag") < 0, F.lit("early"))
     for name, hi in LAG_BUCKETS:
         bucket = bucket.when(F.col("lag") <= hi, F.lit(name))

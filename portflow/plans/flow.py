@@ -22,12 +22,15 @@ from portflow.functions.text import normalize_key, short_name, super_region, tru
 from portflow.operators.aggregate import rollup_levels
 from portflow.operators.clean import filter_choice, normalize_headers, resolve_aliases
 from portflow.operators.joins import bounded_broadcast, one_per_key
+from portflow.operators.topk import top_n_groups
 from portflow.operators.windows import rank_desc, stack_bounds
 from portflow.plans.feed import attach_poe, clean_country, dated, sum0
 from portflow.sources.checked import checked_source
 from portflow.sources.tables import Tables, read_table, table_path
 
 DETAIL_KEYS = ["year", "region", "country", "country_label", "poe", "state"]
+# Measures of the feed and the names of their sums.
+MEASURES = {"arrivals": "total_arrivals", "arrivals_male": "male_arrivals", "arrivals_female": "female_arrivals"}
 COUNTRY_ENTRY_KEYS = ["country", "country_label", "poe", "state"]
 
 # Header synonyms of the country metadata: canonical name -> candidates, in
@@ -69,14 +72,26 @@ def flow_rows(
     deduped: bool = False,
     with_type: bool = False,
 ) -> DataFrame:
-    """Row-level flow facts with their keys, before summing.
+    """Row-level flow facts with their keys, before summing."""
+    return with_flow_keys(dated(arrivals), poe, countries, region_map, deduped, with_type)
+
+
+def with_flow_keys(
+    rows: DataFrame,
+    poe: DataFrame,
+    countries: DataFrame | None = None,
+    region_map: DataFrame | None = None,
+    deduped: bool = False,
+    with_type: bool = False,
+) -> DataFrame:
+    """Adds the keys of the flow tables to rows with a poe, a country and a year.
 
     ``countries`` gives region (continent) and label; without it the region
     comes from ``region_map`` by exact cleaned code and the label is the code.
     A code without a region is 'Other'.
     """
     fields = ["state", "type"] if with_type else ["state"]
-    rows = attach_poe(dated(arrivals), poe, *fields).withColumn("country", clean_country())
+    rows = attach_poe(rows, poe, *fields).withColumn("country", clean_country())
     if countries is not None:
         meta = bounded_broadcast(country_regions(countries, deduped))
         rows = rows.join(meta, rows["country"] == meta["key"], "left").drop("key")
@@ -101,12 +116,10 @@ def _keyed(rows: DataFrame) -> DataFrame:
 
 
 def summarize_flow(rows: DataFrame) -> DataFrame:
-    """One row per detail key with the three sums; rows with a null key drop."""
-    return _keyed(rows).groupBy(*DETAIL_KEYS).agg(
-        sum0("arrivals").alias("total_arrivals"),
-        sum0("arrivals_male").alias("male_arrivals"),
-        sum0("arrivals_female").alias("female_arrivals"),
-    )
+    """One row per detail key with the sum of each measure that ``rows`` has; rows
+    with a null key drop."""
+    sums = [sum0(c).alias(name) for c, name in MEASURES.items() if c in rows.columns]
+    return _keyed(rows).groupBy(*DETAIL_KEYS).agg(*sums)
 
 
 def flow_inputs(spark: SparkSession, data_dir: str):
@@ -125,14 +138,14 @@ def flow_inputs(spark: SparkSession, data_dir: str):
     checked_source(spark, "poe", path("poe"), ["poe", "state"])
     arrivals, poe = read_table(spark, data_dir, "arrivals"), read_table(spark, data_dir, "poe")
     meta, _ = checked_source(spark, "countries", path("countries"), list(COUNTRY_SYNONYMS), required=False,
-                             normalize=_canonical_name)
+                             normalize=canonical_name)
     fallback = None
     if meta is None:
         fallback, _ = checked_source(spark, "region_map", path("region_map"), ["country", "region"], required=False)
     return arrivals, poe, meta, fallback
 
 
-def _canonical_name(name: str) -> str:
+def canonical_name(name: str) -> str:
     n = name.strip().lower()
     for canonical, candidates in COUNTRY_SYNONYMS.items():
         if n in candidates:
@@ -223,20 +236,25 @@ def flow_detail_top_rows(spark: SparkSession, data_dir: str, n: int = 8) -> Data
     return top_rows(flow_detail(spark, data_dir), n)
 
 
+STACK_KEYS = ["country_label", "super_region"]
+
+
+def mode_totals(rows: DataFrame) -> DataFrame:
+    """Arrivals over all years per short country label, super-region and entry type.
+    ``rows`` are ``flow_rows(..., with_type=True)``."""
+    return (
+        _keyed(rows)
+        .groupBy(truncate_label("country_label", 15).alias("country_label"), super_region("region").alias("super_region"), "type")
+        .agg(sum0("arrivals").alias("Total"))
+    )
+
+
 def countries_by_mode(rows: DataFrame, choice: str = "All", n: int = 3) -> DataFrame:
     """Countries with the n largest totals over all years, split by entry
     type, with stacked offsets. ``rows`` are ``flow_rows(..., with_type=True)``."""
-    keyed = _keyed(rows).withColumn("super_region", super_region("region"))
-    keyed = filter_choice(keyed, "super_region", choice)
-    seg = keyed.groupBy(
-        truncate_label("country_label", 15).alias("country_label"), "super_region", "type"
-    ).agg(sum0("arrivals").alias("Total"))
-    group = ["country_label", "super_region"]
-    seg = seg.withColumn("TotalCountry", F.sum("Total").over(Window.partitionBy(*group)))
-    ranked = seg.withColumn("country_rank", rank_desc("TotalCountry", dense=True)).where(
-        F.col("country_rank") <= n
-    )
-    start, end = stack_bounds("Total", [F.col("type").asc_nulls_first()], by=group)
+    chosen = filter_choice(mode_totals(rows), "super_region", choice)
+    ranked = top_n_groups(chosen, STACK_KEYS, "Total", n, "TotalCountry", "country_rank")
+    start, end = stack_bounds("Total", [F.col("type").asc_nulls_first()], by=STACK_KEYS)
     return ranked.select(
         "country_label",
         "super_region",

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -37,3 +39,8 @@ def shared_dir(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, *parts: str) -> str:
     """A folder for this library's tables inside the shared checkpoint folder."""
     return "/".join([shared_dir(spark), "portflow", *parts])
+
+
+def run_dir(spark: SparkSession, *parts: str) -> str:
+    """A new folder for one run's tables, so that runs never overwrite each other's."""
+    return work_dir(spark, *parts, uuid.uuid4().hex)

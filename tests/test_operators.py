@@ -7,7 +7,7 @@ from portflow.operators.aggregate import peak_total, quarterly_sum
 from portflow.operators.clean import filter_choice, filter_equals, having_positive, numeric_or_drop
 from portflow.operators.joins import enrich_flagged, enrich_inner, lookup, map_values
 from portflow.operators.reshape import fold, pivot_global, pivot_sum, row_shares
-from portflow.operators.topk import category_position, leaders, top_k_with_ties, top_n_groups
+from portflow.operators.topk import category_order, leaders, top_k_with_ties, top_n_groups
 from portflow.operators.windows import stack_normalized
 
 
@@ -74,7 +74,7 @@ def test_quarterly_sum_and_peak(spark):
 
 def test_normalized_stack_ends_at_one(spark):
     df = spark.createDataFrame([("y", "b", 1.0), ("y", "a", 3.0)], "y string, k string, v double")
-    order = [category_position("k", ["b", "a"]).asc()]
+    order = category_order("k", ["b", "a"])
     share, lo, hi = stack_normalized("v", order, by=["y"])
     got = {r.k: (r.s, r.lo, r.hi) for r in df.select("k", share.alias("s"), lo.alias("lo"), hi.alias("hi")).collect()}
     assert got == {"b": (0.25, 0.0, 0.25), "a": (0.75, 0.25, 1.0)}

@@ -8,6 +8,7 @@ import os
 import pytest
 
 from portflow.catalog import QUERIES
+from portflow.plans import flow
 from portflow.plans.feed_reports import arrivals_in_year
 
 SKIP = {"checked_sources", "dashboard_refresh", "arrivals_ingest", "arrivals_upsert", "gdp_ingest",
@@ -34,20 +35,15 @@ def test_year_range_is_pushed_to_the_scan(spark, data_root):
 
 
 def test_dimension_join_is_broadcast(spark, data_root):
-    text = plan_text(QUERIES["flow_detail"](spark, os.path.join(data_root, "sf0.001")))
+    text = plan_text(flow.flow_detail(spark, os.path.join(data_root, "sf0.001")))
     assert "BroadcastHashJoin" in text
 
 
-def test_merge_never_gathers_a_key_in_one_window(spark, data_root):
-    from portflow.plans.ingest import merge_state, state_rows
+def test_current_counts_never_gather_a_key(spark, data_root):
+    from portflow.plans.ingest import current_counts, state_rows
     from portflow.sources.tables import Tables
 
-    rows, _ = merge_state(None, None, state_rows(Tables(spark, os.path.join(data_root, "sf0.001")).arrivals))
-    buf = io.StringIO()
-    with contextlib.redirect_stdout(buf):
-        rows.explain()
-    text = buf.getvalue()
-    assert "Window" not in text
-    assert "ShuffledHashJoin" in text and "BroadcastHashJoin" not in text
-    # rows are hashed once on (key, load time); the latest-load aggregation adds its own two small exchanges
-    assert text.count("Exchange hashpartitioning(") == 3
+    text = plan_text(current_counts(state_rows(Tables(spark, os.path.join(data_root, "sf0.001")).arrivals)))
+    assert "Window" not in text and "Join" not in text
+    # Repeats, loads and keys are each reduced within the tasks before they are shuffled.
+    assert text.count("Exchange") == text.count("\nArguments: hashpartitioning(") * 2 == 6

@@ -6,6 +6,7 @@ All rows here are made up for the tests.
 """
 
 import datetime as dt
+import glob
 import os
 import tempfile
 
@@ -120,27 +121,24 @@ def test_current_counts_keep_latest_delivery_and_merge_idempotently(spark):
     newer = [feed("Alpha Port", " frd", "2023-05-01", 12, 5, None, loaded=t2),
              feed("Alpha Port", "FRD", "2023-05-01", 3, None, None, loaded=t2)]
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    table = ingest.CurrentCountsTable(spark, folder)
-    schema = SCHEMAS["arrivals"]
-    table.merge(ingest.state_rows(spark.createDataFrame(newer, schema)))
-    table.merge(ingest.state_rows(spark.createDataFrame(first, schema)))
-    table.merge(ingest.state_rows(spark.createDataFrame(newer, schema)))
-    rows = table.current().collect()
-    assert [(r.arrivals, r.arrivals_male, r.arrivals_female, r.loaded_at, r.n_versions) for r in rows] == [
-        (15, 5, None, t2, 2)]
-    n = table.merge(ingest.state_rows(spark.createDataFrame(first, schema)), "stream", 0)
-    assert table.merge(ingest.state_rows(spark.createDataFrame(newer, schema)), "stream", 0) == n
-    assert table.merge(ingest.state_rows(spark.createDataFrame(newer, schema)), "another stream", 0) == n + 1
+    merge = lambda rows, name=None: ingest.merge_delivery(ingest.state_rows(spark.createDataFrame(rows, SCHEMAS["arrivals"])), folder, name)
+    for rows, name in ((newer, None), (first, None), (newer, None), (first, "a"), (first, "a"), (newer, "b")):
+        merge(rows, name)
+        assert [r.arrivals for r in ingest.read_current(spark, folder).collect()] == [15]
+    rows = ingest.read_current(spark, folder).collect()
+    assert [(r.arrivals_male, r.arrivals_female, r.loaded_at, r.n_versions) for r in rows] == [(5, None, t2, 2)]
+    assert merge([]) == []
 
 
 def test_a_small_delivery_rewrites_only_its_month(spark):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    table = ingest.CurrentCountsTable(spark, folder)
-    rows = lambda *r: ingest.state_rows(spark.createDataFrame(list(r), SCHEMAS["arrivals"]))
-    table.merge(rows(*[feed("Alpha Port", "FRD", f"2023-0{m}-01", m) for m in range(1, 7)]))
-    table.merge(rows(feed("Alpha Port", "FRD", "2023-05-02", 50)))
-    assert [d for d in os.listdir(f"{folder}/merge-00000001/rows") if "month" in d] == ["month=2023-05"]
-    assert sorted(r.arrivals for r in table.current().collect()) == [1, 2, 3, 4, 5, 6, 50]
+    merge = lambda *r: ingest.merge_delivery(ingest.state_rows(spark.createDataFrame(list(r), SCHEMAS["arrivals"])), folder)
+    merge(*[feed("Alpha Port", "FRD", f"2023-0{m}-01", m) for m in range(1, 7)])
+    files = lambda: set(glob.glob(f"{folder}/current/month=*/*.parquet"))
+    before = files()
+    assert merge(feed("Alpha Port", "FRD", "2023-05-02", 50)) == ["2023-05"]
+    assert {f.split("/")[-2] for f in before ^ files()} == {"month=2023-05"}
+    assert sorted(r.arrivals for r in ingest.read_current(spark, folder).collect()) == [1, 2, 3, 4, 5, 6, 50]
 
 
 def test_current_counts_of_a_busy_key_match_a_brute_force(spark):
@@ -152,9 +150,9 @@ def test_current_counts_of_a_busy_key_match_a_brute_force(spark):
     rows += [feed("Beta Air", "CYP", "2023-05-02", 5, loaded=loads[3]),
              feed("Beta Air", "CYP", "2023-05-02", 6, loaded=loads[1])]
     deliveries = [rows[0::3], rows[1::3], rows[2::3]]
-    table = ingest.CurrentCountsTable(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     for part in deliveries:
-        table.merge(ingest.state_rows(spark.createDataFrame(part, SCHEMAS["arrivals"])))
+        ingest.merge_delivery(ingest.state_rows(spark.createDataFrame(part, SCHEMAS["arrivals"])), folder)
     want = {}
     for key in {(r[0], r[1].strip().upper(), r[2]) for r in rows}:
         mine = [r for r in rows if (r[0], r[1].strip().upper(), r[2]) == key]
@@ -163,7 +161,7 @@ def test_current_counts_of_a_busy_key_match_a_brute_force(spark):
         male = [r[4] for r in kept if r[4] is not None]
         want[key] = (sum(r[3] for r in kept), sum(male) if male else None, last, len({r[6] for r in mine}))
     got = {(r.poe, r.country, r.day.isoformat()): (r.arrivals, r.arrivals_male, r.loaded_at, r.n_versions)
-           for r in table.current().collect()}
+           for r in ingest.read_current(spark, folder).collect()}
     assert got == want
 
 
