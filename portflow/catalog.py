@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from portflow.plans import approx, audit, charts, countries, entry_points, feed_reports, flow, forecast, gdp, ingest, jobs, sectors, series
+from portflow.plans import approx, audit, charts, countries, entry_points, feed_reports, flow, forecast, gdp, ingest, jobs, routes, sectors, series, suggestions
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -95,6 +95,8 @@ QUERIES: dict[str, Query] = {
     "unusual_arrival_days": audit.unusual_arrival_days,
     "entry_point_name_repair": audit.entry_point_name_repair,
     "output_growth_contributions": audit.output_growth_contributions,
+    "active_routes_trailing": routes.active_routes_trailing,
+    "entry_point_name_suggestions": suggestions.entry_point_name_suggestions,
     "daily_flow_concentration": audit.daily_flow_concentration,
     "arrivals_forecast": forecast.arrivals_forecast,
     "chart_tables_for_all_settings": charts.chart_tables_for_all_settings,
