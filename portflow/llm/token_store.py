@@ -176,7 +176,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int
     _put(f"{folder}/{_DICTIONARY}", dictionary)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        compressor = zstandard.ZstdCompressor(level=6, dict_data=zstandard.ZstdCompressionDict(dictionary)) if dictionary else zstandard.ZstdCompressor(level=6)
+        compressor = zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(dictionary)) if dictionary else zstandard.ZstdCompressor(level=3)
         part, ids, counts, frames = 0, [], [], []
         for batch in batches:
             if len(batch):
