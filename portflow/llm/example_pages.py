@@ -12,7 +12,7 @@ _AROUND = {
     "header": [("header", ""), ("div", "header"), ("div", "masthead top"), ("div", "banner logo"), ("header", "site header")],
     "footer": [("footer", ""), ("div", "footer"), ("div", "bottom copyright legal"), ("footer", "site footer")],
     "sidebar": [("aside", ""), ("div", "sidebar"), ("div", "widget related"), ("aside", "recommended trending"), ("div", "side more")],
-    "notice": [("div", "cookie consent"), ("div", "notice"), ("div", "alert gdpr privacy"), ("dialog", "popup modal"), ("div", "newsletter subscribe signup")],
+    "notice": [("div", "cookie consent"), ("div", "notice"), ("div", "alert gdpr privacy"), ("dialog", "popup modal"), ("div", "newsletter subscribe signup"), ("noscript", "")],
     "advert": [("div", "ad"), ("div", "ads"), ("div", "advert advertisement"), ("aside", "sponsored promo"), ("div", "banner ad"), ("section", "sponsor promotion")],
     "form": [("form", ""), ("form", "search"), ("div", "login form"), ("form", "contact")],
     "comments": [("section", "comments"), ("div", "comments"), ("div", "comment list"), ("ol", "comment thread"), ("div", "discussion replies reply"), ("section", "reader responses respond"), ("div", "disqus")],

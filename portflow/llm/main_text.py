@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 
 _BLOCK = frozenset(
     "address article aside blockquote body button caption center dd details dialog div dl dt fieldset figcaption figure footer form "
-    "h1 h2 h3 h4 h5 h6 head header hr html label legend li main menu nav ol option p pre section summary table tbody td tfoot th thead title tr ul".split())
+    "h1 h2 h3 h4 h5 h6 head header hr html label legend li main menu nav noscript ol option p pre section summary table tbody td tfoot th thead title tr ul".split())
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-_UNSEEN = frozenset("script style noscript template textarea select iframe object svg math".split())
+#: Code, controls of forms, drawings and other documents. All other text is judged.
+_UNSEEN = frozenset("script style template textarea select iframe svg".split())
 #: Tags that end an open one of the same kind, up to the container in which it stands.
 _SIBLINGS = {"li": {"ul", "ol", "menu"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td": {"tr", "table"}, "th": {"tr", "table"}, "option": {"select"}}
 
@@ -68,7 +69,7 @@ class _Blocks(HTMLParser):
         return None
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in _BLOCK:
+        if tag in _BLOCK and not self._unseen:
             self._end_block()
             self._close_open({"p"}, {"td", "th", "table", "button"})
         if tag in _SIBLINGS:
@@ -84,14 +85,17 @@ class _Blocks(HTMLParser):
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
+        # Only drawings and formulas, and what they hold, can end where they begin.
+        if self._open[-1][0] == tag and any(t in ("svg", "math") for t, _ in self._open):
+            self._close(len(self._open) - 1)
 
     def handle_endtag(self, tag: str) -> None:
-        if tag in _BLOCK:
+        depth = next((d for d in range(len(self._open) - 1, 0, -1) if self._open[d][0] == tag), 0)
+        # A title or paragraph inside of a drawing ends no block around it.
+        if tag in _BLOCK and not (self._unseen and any(t in _UNSEEN for t, _ in self._open[:depth])):
             self._end_block()
-        for depth in range(len(self._open) - 1, 0, -1):
-            if self._open[depth][0] == tag:
-                self._close(depth)
-                break
+        if depth:
+            self._close(depth)
 
     def handle_data(self, data: str) -> None:
         if not self._unseen:

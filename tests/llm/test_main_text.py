@@ -45,3 +45,11 @@ def test_viterbi_finds_the_best_labels(model):
 def test_nothing_to_learn_from():
     with pytest.raises(ValueError):
         train_main_text([("", set())])
+
+
+@pytest.mark.parametrize("inner, text", [
+    ("<p>one <svg/> two</p>", "one two"), ("<p>Let <math><mi>x</mi><mspace/></math> be real.</p>", "Let x be real."),
+    ("<p>one <svg><title>icon</title><path/></svg> two</p>", "one two"), ("<p>one <svg><g></p><p>two</p>", "one\ntwo"),
+    ("<p>A <object>film</object> here.</p><noscript>Please enable scripts.</noscript><p>Last.</p>", "A film here.\nLast.")])
+def test_formulas_and_objects_are_text_and_drawings_are_not(model, inner, text):
+    assert model.extract(f"<article><h1>A title</h1>{inner}</article>") == f"A title\n{text}"
