@@ -3,6 +3,7 @@
     python -m portflow list
     python -m portflow run top_entry_points --data /path/to/tables [--out out.csv] [--set year=2022] [--show 20]
     python -m portflow refresh --data /path/to/tables --out /path/to/dashboard
+    python -m portflow flow-csv --arrivals arrivals.csv --poe poe.csv --countries countries.csv --out /path/to/flow
 """
 
 from __future__ import annotations
@@ -37,6 +38,9 @@ def main(argv: list[str] | None = None) -> int:
     ref = sub.add_parser("refresh", help="rerun every job and republish the dashboard tables")
     ref.add_argument("--data", required=True)
     ref.add_argument("--out", required=True)
+    flow = sub.add_parser("flow-csv", help="run the flow job over headed CSV files")
+    for name in ("arrivals", "poe", "countries", "out"):
+        flow.add_argument(f"--{name}", required=True)
     p.add_argument("--master", help="Spark master, for example local[8]")
     args = p.parse_args(argv)
 
@@ -53,6 +57,11 @@ def main(argv: list[str] | None = None) -> int:
         else:
             df.show(args.show, truncate=False)
         return 0
+    if args.cmd == "flow-csv":
+        from portflow.plans.csv_flow import flow_from_csv
+
+        print(f"{flow_from_csv(spark, args.arrivals, args.poe, args.countries, args.out).count()} rows of detail under {args.out}")
+        return 0
     from portflow.plans.jobs import refresh
 
     results = refresh(spark, args.data, args.out)
