@@ -19,7 +19,6 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from portflow.llm.counters import counter, hashed_counts
 from portflow.llm.hashing import chunks, mix, word_hashes
 from portflow.llm.ordering import in_id_order
 
@@ -31,10 +30,16 @@ _SLOTS = len(_SHUFFLES) * _HALVINGS
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Which hashed terms fingerprints are made of."""
+    """The terms that fingerprints are made of, as sorted hashes."""
 
     kept: np.ndarray
 
+    def holds(self, terms: np.ndarray) -> np.ndarray:
+        """Which of the hashed terms are in the lexicon."""
+        if not len(self.kept):
+            return np.zeros(len(terms), dtype=bool)
+        return self.kept[np.minimum(np.searchsorted(self.kept, terms), len(self.kept) - 1)] == terms
+
     def fingerprints(self, texts: pa.Array) -> np.ndarray:
         """One row of 16-bit hashes per text, 0 where a subset has none of its terms.
         A text without any lexicon term has its own hash throughout, 1 if empty."""
@@ -43,7 +48,7 @@ class Lexicon:
             words, first = word_hashes(part)
             for i, (a, b) in enumerate(zip(first[:-1], first[1:])):
                 terms = np.unique(words[a:b])
-                terms = terms[self.kept[counter(terms)]]
+                terms = terms[self.holds(terms)]
                 if len(terms):
                     out[start + i] = _subset_hashes(terms)
                 else:
@@ -71,19 +76,42 @@ def likeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return agree.reshape(len(a), len(_SHUFFLES), _HALVINGS).any(axis=2).mean(axis=1)
 
 
-def train_lexicon(docs: DataFrame, text_col: str = "text", least_idf: float = 3.0, most_idf: float = 12.0) -> Lexicon:
-    """Terms whose log(texts / texts with the term) lies in the band, by counts over
-    all texts. Terms that share a hashed counter are kept or left out together."""
+def term_counts(texts: DataFrame, most_held: int = 1 << 20) -> DataFrame:
+    """(term, texts): in how many rows of the only column of `texts` each hashed term
+    occurs. Tasks add up what they find in about `most_held` terms before they send it."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            for _, part in chunks(batch.column(0)):
+                words, first = word_hashes(part)
+                held += [np.unique(words[a:b]) for a, b in zip(first[:-1], first[1:])]
+                size += len(words)
+                if size > most_held:
+                    yield _counted(held)
+                    held, size = [], 0
+        yield _counted(held)
+
+    return texts.mapInArrow(count, "term long, texts long").groupBy("term").agg(F.sum("texts").alias("texts"))
 
-    def terms(texts: pa.Array) -> np.ndarray:
-        words, first = word_hashes(texts)
-        return np.concatenate([np.unique(words[a:b]) for a, b in zip(first[:-1], first[1:])] or [words])
 
+def _counted(held: list[np.ndarray]) -> pa.RecordBatch:
+    terms, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *held]), return_counts=True)
+    return pa.record_batch({"term": pa.array(terms.view(np.int64)), "texts": pa.array(counts.astype(np.int64))})
+
+
+def train_lexicon(docs: DataFrame, text_col: str = "text", least_idf: float = 3.0, most_idf: float = 9.0) -> Lexicon:
+    """Terms whose log(texts / texts with the term) lies in the band, by counts over
+    all texts. Terms of a single text are always too rare, as no other text has them.
+    In a corpus too small for `least_idf`, only terms of every text are too common.
+
+    The lexicon does not grow with the corpus: at most exp(most_idf) times the mean
+    number of distinct terms of a text are frequent enough for it."""
     texts = docs.select(text_col)
-    counts = hashed_counts(texts, terms)
-    idf = np.log(max(texts.count(), 1)) - np.log(np.maximum(counts, 1))
-    # In a corpus too small to have rarer terms, even those of a single text count as common.
-    return Lexicon((idf >= min(least_idf, np.log(max(texts.count(), 1)))) & (idf <= most_idf))
+    total = max(texts.count(), 1)
+    most = total * np.exp(-least_idf) if total * np.exp(-least_idf) >= 2 else total - 1
+    band = term_counts(texts).where(F.col("texts").between(max(2.0, float(total * np.exp(-most_idf))), float(most)))
+    return Lexicon(np.sort(band.select("term").toArrow()["term"].to_numpy().view(np.uint64)))
 
 
 def _text(prints: np.ndarray) -> pa.Array:

@@ -10,20 +10,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+#: Parts that texts are dealt to at most. In larger corpora the parts grow.
+MOST_PARTS = 20_000
+_SAMPLED_IDS = 200
+
+
 def in_id_order(docs: DataFrame, id_col: str, text_col: str, part_bytes: int = 16 << 20, with_next: bool = False) -> DataFrame:
     """(part, id, text, extra): the documents in parts of about `part_bytes` of
-    text. Each partition holds one part in ascending id order; ids grow from part
-    to part. Rows without an id come first; equal ids go by their text's hash.
+    text, or more where there would be over `MOST_PARTS` of them. Each partition
+    holds one part in ascending id order; ids grow from part to part. Rows without
+    an id come first; equal ids go by their text's hash. Parts are bounded by some
+    200 sampled ids each, which decide about their sizes only.
 
     `with_next` ends each part with a copy, marked `extra`, of the document that
     follows it; after the last document comes the first.
     """
     given = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    size = given.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = max(1, math.ceil(size / part_bytes))
+    size, rows = given.agg(F.sum(F.octet_length("text")), F.count("*")).first()
+    parts = min(max(1, math.ceil((size or 0) / part_bytes)), MOST_PARTS)
     shares = [i / parts for i in range(1, parts)]
-    cuts = given.agg(F.percentile_approx("id", shares or [0.5], 20 * parts)).first()[0] or []
-    bounds = np.unique(np.array(cuts if shares else [], dtype=np.int64))
+    cuts = []
+    if shares:
+        ids = given.select("id").sample(min(1.0, _SAMPLED_IDS * parts / rows), seed=1)
+        cuts = ids.agg(F.percentile_approx("id", shares, 20 * parts)).first()[0] or []
+    bounds = np.unique(np.array(cuts, dtype=np.int64))
 
     @F.arrow_udf("int")
     def part_of(ids: pa.Array) -> pa.Array:

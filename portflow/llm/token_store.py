@@ -1,8 +1,8 @@
 """Writes texts as token ids to binary files that give quick access to single
 documents, and reads them back.
 
-A store is a folder with one file per part of the documents, in ascending id
-order, and a zstandard dictionary trained on the id arrays of some of them. All
+A store is a folder with files of documents, whose ids grow within each file and in
+the order of the files' names, and a zstandard dictionary trained on the id arrays of some of them. All
 numbers are little-endian. A part is
 
     8 bytes       "TOKENS01"
@@ -162,13 +162,14 @@ def _serialized(ids: np.ndarray, end_id: int) -> bytes:
 
 
 def write_tokens(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int = 1, id_col: str = "doc_id", text_col: str = "text",
-                 part_bytes: int = 16 << 20, dictionary_samples: int = 1000, dictionary_bytes: int = 64 << 10) -> None:
+                 part_bytes: int = 16 << 20, most_bytes: int = 64 << 20, dictionary_samples: int = 1000, dictionary_bytes: int = 64 << 10) -> None:
     """Write every row of `docs` to a new store in `folder`, a path or URI that all
     executors reach.
 
     Each document ends with `end_id`, which is all that null, empty and blank
     texts have. Repeated ids are written as often as they occur. No rows give one
-    part without documents. The dictionary is trained on a bounded sample of
+    part without documents. A file is closed once its frames exceed `most_bytes`, so
+    that tasks hold no more than that. The dictionary is trained on a bounded sample of
     documents; every document is written whole."""
     dictionary = _train_dictionary(docs, text_col, tokenizer_file, end_id, dictionary_samples, dictionary_bytes)
     files, path = _open(folder)
@@ -177,21 +178,31 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compressor = zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(dictionary)) if dictionary else zstandard.ZstdCompressor(level=3)
-        part, ids, counts, frames = 0, [], [], []
+        part, number, held, ids, counts, frames = 0, 0, 0, [], [], []
         for batch in batches:
             if len(batch):
                 part = batch.column("part")[0].as_py()
-            ids += batch.column("id").to_pylist()
-            for tokens in encoder(tokenizer_file).encode(batch.column("text")):
+            names = batch.column("id").to_pylist()
+            for name, tokens in zip(names, encoder(tokenizer_file).encode(batch.column("text"))):
+                if held > most_bytes:
+                    _put(_file(folder, part, number), _part(dictionary, ids, counts, frames))
+                    number, held, ids, counts, frames = number + 1, 0, [], [], []
+                ids.append(name)
                 counts.append(len(tokens) + 1)
                 frames.append(compressor.compress(_serialized(tokens, end_id)))
+                held += len(frames[-1])
         if ids or part == 0:
-            _put(f"{folder}/part-{part:08d}.tokens", _part(dictionary, ids, counts, frames))
+            _put(_file(folder, part, number), _part(dictionary, ids, counts, frames))
         yield pa.record_batch({"part": pa.array([part], pa.int32())})
 
     in_id_order(docs, id_col, text_col, part_bytes).mapInArrow(write, "part int").count()
 
 
+def _file(folder: str, part: int, number: int) -> str:
+    """Where the file of a part's documents from the `number`th cut on lies."""
+    return f"{folder}/part-{part << 16 | number:010d}.tokens"
+
+
 def _part(dictionary: bytes, ids: list[int | None], counts: list[int], frames: list[bytes]) -> bytes:
     n = len(ids)
     head = _MAGIC + (hashlib.sha256(dictionary).digest() if dictionary else bytes(32)) + np.array([n], "<u8").tobytes()

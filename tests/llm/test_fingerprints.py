@@ -2,9 +2,10 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from portflow.llm.fingerprints import edit_response, fingerprint, train_lexicon
+from portflow.llm.fingerprints import edit_response, fingerprint, term_counts, train_lexicon
 
 SCHEMA = "doc_id long, text string, id string, part int"
 
@@ -43,3 +44,17 @@ def test_one_document_follows_itself_and_none_gives_none(spark):
     docs = spark.createDataFrame([(5, "a b c d", "", 1)], SCHEMA)
     assert [(r.doc_id, r.near_next) for r in edit_response(docs, train_lexicon(docs)).collect()] == [(5, 1.0)]
     assert edit_response(docs.limit(0), train_lexicon(docs.limit(0))).collect() == []
+
+
+def test_lexicon_leaves_out_common_and_rare_terms(spark):
+    # "all" is in every text, "k<i>" in i of 200 texts; repeats within a text count once.
+    texts = [" ".join(["all ALL", *(f"k{i}" for i in range(1, 101) if row < i)]) for row in range(200)]
+    docs = spark.createDataFrame([(i, t, "", 1) for i, t in enumerate([*texts[:-2], None, ""])], SCHEMA).repartition(7)
+    counts = [r.texts for r in term_counts(docs.select("text"), most_held=50).collect()]
+    assert sorted(counts) == [*range(1, 101), 198]
+    lexicon = train_lexicon(docs, least_idf=1.0, most_idf=3.0)
+    # 200 / e**3 = 9.96 and 200 / e = 73.6
+    assert len(lexicon.kept) == 73 - 10 + 1
+    assert len(train_lexicon(docs).kept) == 9 - 2 + 1
+    prints = [lexicon.fingerprints(pa.array([t]))[0].tolist() for t in ("all k9 k10 k74", "k10", "K10 k100", "k11")]
+    assert prints[0] == prints[1] == prints[2] != prints[3]

@@ -15,7 +15,7 @@ def test_round_trip_equals_the_tokenizer(spark, data_root, scratch):
     odd = [None, "", " \n\t ", "It's ΣΑΣ Σ ΑΣ ", "a b c", "é ́x", "A" * 50000, "don't\r\nI'LL 123", "x\x00y", "İı ẞ ﬁ", "a <|endoftext|>b <|endoftext|> c"]
     rows = [(r.doc_id, r.text, "", 1) for r in given] + [(-5 - i, t, "", 1) for i, t in enumerate(odd)] + [(3, "again", "", 1), (None, "no id", "", 1)]
     docs = spark.createDataFrame(rows, SCHEMA).repartition(5)
-    write_tokens(docs, f"{scratch}/store", FILE, part_bytes=60_000)
+    write_tokens(docs, f"{scratch}/store", FILE, part_bytes=60_000, most_bytes=2_000)
     got = read_tokens(spark, f"{scratch}/store").orderBy("part", "place").collect()
     assert len({r.part for r in got}) > 3
     ids = [-(10**9) if r.id is None else r.id for r in got]
@@ -28,5 +28,5 @@ def test_round_trip_equals_the_tokenizer(spark, data_root, scratch):
 def test_no_documents_and_foreign_dictionary(spark, scratch):
     write_tokens(spark.createDataFrame([], SCHEMA), f"{scratch}/store", FILE)
     assert read_tokens(spark, f"{scratch}/store").collect() == []
-    with open(f"{scratch}/store/part-00000000.tokens", "rb") as part, pytest.raises(ValueError):
+    with open(f"{scratch}/store/part-0000000000.tokens", "rb") as part, pytest.raises(ValueError):
         TokenPart(part.read(), b"another")
