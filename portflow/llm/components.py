@@ -5,15 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from portflow.llm.joins import join_totals
 
-def connected_components(links: DataFrame) -> DataFrame:
+
+def connected_components(links: DataFrame, busy: int = 100_000) -> DataFrame:
     """(node, component) for every node of `links`, whose two columns hold the
     ends of each link; `component` is the least node reachable.
 
     Each pass hangs every node's neighbours on its least neighbour, first the
     larger and then the smaller ones, until each component is a star. Only
-    minima per node are aggregated, so a node with very many links is never
-    gathered in one task, and every pass is checkpointed.
+    minima per node are aggregated, and links of a node with over `busy` of them
+    stay spread over the tasks. Every pass is checkpointed.
     """
     a, b = links.columns
     stars = (
@@ -24,11 +26,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     state = None
     while True:
         both = stars.union(stars.select("near", "node").toDF("node", "near"))
-        least = both.groupBy("node").agg(F.min("near").alias("low")).select("node", F.least("node", "low").alias("low"))
-        large = both.join(least, "node").where("near > node").select(F.col("near").alias("node"), F.col("low").alias("near")).distinct()
-        low = large.groupBy("node").agg(F.min("near").alias("low"))
-        small = large.join(low, "node").where("near != low").select(F.col("near").alias("node"), F.col("low").alias("near"))
-        stars = small.union(low).distinct().checkpoint()
+        least = both.groupBy("node").agg(F.min("near").alias("low"), F.count("*").alias("n_rows")).withColumn("low", F.least("node", "low"))
+        large = join_totals(both, least, "node", busy).where("near > node").select(F.col("near").alias("node"), F.col("low").alias("near")).distinct()
+        low = large.groupBy("node").agg(F.min("near").alias("low"), F.count("*").alias("n_rows"))
+        small = join_totals(large, low, "node", busy).where("near != low").select(F.col("near").alias("node"), F.col("low").alias("near"))
+        stars = small.union(low.drop("n_rows")).distinct().checkpoint()
         seen = stars.agg(F.count("*"), F.sum(F.xxhash64("node", "near").cast("decimal(38,0)"))).first()
         if seen == state:
             break

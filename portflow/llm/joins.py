@@ -1,17 +1,42 @@
-"""Keeps or drops documents by a list of keys."""
+"""Joins of large tables with small ones, and with totals of keys that may be very frequent."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, StringType
 
 
-def sent_if_small(rows: DataFrame, most_rows: int = 500_000) -> DataFrame:
+def _bytes_of(rows: DataFrame) -> Column:
+    """About how many bytes each row takes up in memory."""
+    size = F.lit(32)
+    for field in rows.schema:
+        if isinstance(field.dataType, ArrayType):
+            size += 16 + 8 * F.greatest(F.coalesce(F.size(field.name), F.lit(0)), F.lit(0))
+        elif isinstance(field.dataType, (StringType, BinaryType)):
+            size += 16 + F.coalesce(F.octet_length(field.name), F.lit(0))
+        else:
+            size += 16
+    return size
+
+
+def sent_if_small(rows: DataFrame, most_bytes: int = 64 << 20) -> DataFrame:
     """The same rows, computed once, to be joined with a large table: up to
-    `most_rows` of them are sent to the large table, which then stays where it is;
+    `most_bytes` of them are sent to the large table, which then stays where it is;
     with more, both are shuffled to meet."""
     rows = rows.checkpoint()
-    return F.broadcast(rows) if rows.count() <= most_rows else rows
+    return F.broadcast(rows) if (rows.agg(F.sum(_bytes_of(rows))).first()[0] or 0) <= most_bytes else rows
+
+
+def join_totals(rows: DataFrame, totals: DataFrame, key: str, most_rows: int = 100_000) -> DataFrame:
+    """`rows` with the columns of `totals`, which has one row for each `key` and says
+    in `n_rows` how many rows that has.
+
+    Rows of keys with over `most_rows` stay where they are, so that no task gathers
+    them: the totals of such keys, at most one for `most_rows` rows, go to them."""
+    busy = F.broadcast(totals.where(F.col("n_rows") > most_rows))
+    quiet = rows.join(F.broadcast(busy.select(key)), key, "left_anti").join(totals.where(F.col("n_rows") <= most_rows), key)
+    return quiet.unionByName(rows.join(busy, key)).drop("n_rows")
 
 
 def select_keys(docs: DataFrame, key: Column, keys: DataFrame, how: str) -> DataFrame:

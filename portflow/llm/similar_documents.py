@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from portflow.llm.components import connected_components
 from portflow.llm.counters import counter, hashed_counts
 from portflow.llm.hashing import chunks, mix, sequence_hashes, shingle_sets, word_hashes
-from portflow.llm.joins import sent_if_small
+from portflow.llm.joins import join_totals, sent_if_small
 
 _ORDERS = (0x1F3D5B79, 0x2E4C6A88, 0x3B597795)
 _SPARE_PERCENT = 3
@@ -179,9 +179,9 @@ def _in_blocks(members: DataFrame, texts: int, shingles: int) -> DataFrame:
     """Each member once for every pair (a, b) of its centre's blocks that includes
     its own; centres with few members have one block."""
     blocks = F.greatest(F.ceil(F.count("*") / texts), F.ceil(F.sum("n") / shingles)).cast("int")
-    sizes = members.groupBy("centre").agg(blocks.alias("blocks"))
+    sizes = members.groupBy("centre").agg(blocks.alias("blocks"), F.count("*").alias("n_rows"))
     own = F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int")
-    placed = members.join(sizes, "centre").withColumn("own", own)
+    placed = join_totals(members, sizes, "centre").withColumn("own", own)
     return (
         placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumns({"a": F.least("own", "other"), "b": F.greatest("own", "other")}).drop("other", "blocks")
