@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from portflow.plans import approx, audit, charts, countries, entry_points, feed_reports, flow, forecast, gdp, ingest, jobs, routes, sectors, series, suggestions
+from portflow.plans import approx, audit, charts, countries, entry_points, feed_reports, flow, forecast, gdp, ingest, jobs, routes, sectors, series, suggestions, trends
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -101,4 +101,7 @@ QUERIES: dict[str, Query] = {
     "arrivals_forecast": forecast.arrivals_forecast,
     "chart_tables_for_all_settings": charts.chart_tables_for_all_settings,
     "chart_category_order": charts.chart_category_order,
+    "entry_point_growth_drivers": trends.entry_point_growth_drivers,
+    "seasonally_adjusted_arrivals": trends.seasonally_adjusted_arrivals,
+    "sector_lag_behind_arrivals": trends.sector_lag_behind_arrivals,
 }
