@@ -47,3 +47,11 @@ def test_current_counts_never_gather_a_key(spark, data_root):
     assert "Window" not in text and "Join" not in text
     # Repeats, loads and keys are each reduced within the tasks before they are shuffled.
     assert text.count("Exchange") == text.count("\nArguments: hashpartitioning(") * 2 == 6
+
+
+def test_state_rows_hold_each_value_once(spark, data_root):
+    from portflow.plans.ingest import state_rows
+    from portflow.sources.tables import Tables
+
+    rows = state_rows(Tables(spark, os.path.join(data_root, "sf0.001")).arrivals)
+    assert rows.columns == ["poe", "raw_country", "day", "loaded_at", "arrivals", "arrivals_male", "arrivals_female"]
