@@ -55,3 +55,11 @@ def test_state_rows_hold_each_value_once(spark, data_root):
 
     rows = state_rows(Tables(spark, os.path.join(data_root, "sf0.001")).arrivals)
     assert rows.columns == ["poe", "raw_country", "day", "loaded_at", "arrivals", "arrivals_male", "arrivals_female"]
+
+
+def test_revisions_shuffle_the_feed_once(spark, data_root):
+    from portflow.plans.audit import arrivals_revisions
+
+    text = plan_text(arrivals_revisions(spark, os.path.join(data_root, "sf0.001")))
+    # The other two move one row per month of arrival and of loading.
+    assert text.count("\nArguments: hashpartitioning(") == 3
