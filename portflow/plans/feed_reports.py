@@ -94,11 +94,15 @@ def late_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_keys(arrivals: DataFrame) -> DataFrame:
     """(poe, country, day) keys carried by two or more rows, with how their
-    counts and load times differ."""
+    counts and load times differ.
+
+    The feed is shuffled once, by day: both the different counts of a key and the key
+    itself are then grouped in place."""
     rows = (
         dated(arrivals)
         .where(F.col("poe").isNotNull() & F.col("country").isNotNull())
-        .withColumn("country", clean_country())
+        .select("poe", clean_country().alias("country"), "day", "arrivals", "loaded_at")
+        .repartition("day")
     )
     g = rows.groupBy("poe", "country", "day").agg(
         F.count(F.lit(1)).alias("n_rows"),

@@ -63,3 +63,10 @@ def test_revisions_shuffle_the_feed_once(spark, data_root):
     text = plan_text(arrivals_revisions(spark, os.path.join(data_root, "sf0.001")))
     # The other two move one row per month of arrival and of loading.
     assert text.count("\nArguments: hashpartitioning(") == 3
+
+
+def test_repeated_keys_shuffle_the_feed_once(spark, data_root):
+    from portflow.plans.feed_reports import duplicate_keys_report
+
+    text = plan_text(duplicate_keys_report(spark, os.path.join(data_root, "sf0.001")))
+    assert text.count("\nArguments: hashpartitioning(") == 1
