@@ -57,6 +57,13 @@ def test_state_rows_hold_each_value_once(spark, data_root):
     assert rows.columns == ["poe", "raw_country", "day", "loaded_at", "arrivals", "arrivals_male", "arrivals_female"]
 
 
+def test_repeated_keys_shuffle_the_feed_once(spark, data_root):
+    from portflow.plans.feed_reports import duplicate_keys_report
+
+    text = plan_text(duplicate_keys_report(spark, os.path.join(data_root, "sf0.001")))
+    assert text.count("\nArguments: hashpartitioning(") == 1
+
+
 def test_revisions_shuffle_the_feed_once(spark, data_root):
     from portflow.plans.audit import arrivals_revisions
 
@@ -65,8 +72,10 @@ def test_revisions_shuffle_the_feed_once(spark, data_root):
     assert text.count("\nArguments: hashpartitioning(") == 3
 
 
-def test_repeated_keys_shuffle_the_feed_once(spark, data_root):
-    from portflow.plans.feed_reports import duplicate_keys_report
+def test_csv_files_are_bounded(spark, scratch, monkeypatch):
+    from portflow.sources import csv
 
-    text = plan_text(duplicate_keys_report(spark, os.path.join(data_root, "sf0.001")))
-    assert text.count("\nArguments: hashpartitioning(") == 1
+    monkeypatch.setattr(csv, "MOST_ROWS_PER_FILE", 2)
+    for single, files in ((False, 3), (True, 1)):
+        csv.csv_sink(spark.range(5).coalesce(1), f"{scratch}/{single}", single_file=single)
+        assert len([f for f in os.listdir(f"{scratch}/{single}") if f.endswith(".csv")]) == files
