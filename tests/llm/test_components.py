@@ -40,3 +40,10 @@ def test_only_few_bytes_are_sent(spark):
     broadcast = lambda rows, most: "ResolvedHint" in rows._jdf.queryExecution().analyzed().toString() if (rows := sent_if_small(rows, most)) else None
     assert broadcast(long, 100_000) and not broadcast(long, 50_000)
     assert broadcast(long.limit(0), 0)
+
+
+def test_totals_without_busy_keys_take_one_join(spark):
+    rows = spark.range(100).select((F.col("id") % 10).alias("key"), "id")
+    totals = rows.groupBy("key").agg(F.count("*").alias("n_rows")).checkpoint()
+    joins = lambda most: join_totals(rows, totals, "key", most)._jdf.queryExecution().analyzed().toString().count("Join ")
+    assert joins(10) == 1 and joins(9) > 1
