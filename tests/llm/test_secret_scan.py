@@ -84,6 +84,20 @@ def test_recall_holds_among_many_runs_that_look_like_keys(spark):
     assert 0 < model.precision < 0.9
 
 
+def test_every_run_is_learned_from(spark, monkeypatch):
+    from portflow.llm import secret_scan
+
+    seen = []
+    monkeypatch.setattr(secret_scan, "_next_round", lambda network, examples, *_: seen.append(examples) or network)
+    rnd = random.Random(12)
+    # Made-up host names and tokens.
+    docs = spark.createDataFrame([(i, f"host{i}.example.com/some/path token={rnd.getrandbits(160):040x}", "", 1) for i in range(6000)], SCHEMA)
+    train_secrets(docs)
+    windows = seen[0].where(F.col("window").contains(F.lit(b"example.com/some/path"))).select("window").distinct()
+    assert windows.where(F.col("window").contains(F.lit(b"host"))).count() >= 6000
+    assert seen[0].where(F.col("window").contains(F.lit(b"token="))).where("key = 1").select("window").distinct().count() >= 6000
+
+
 def test_redaction_and_no_documents(spark, model):
     docs = spark.createDataFrame([(1, "é token = abcdefgh1 end", "", 1), (2, None, "", 1), (3, "clean", "", 1)], SCHEMA)
     assert [r[0] for r in docs.orderBy("doc_id").select(without_secrets(model, F.col("text"))).collect()] == ["é [secret] end", None, "clean"]
