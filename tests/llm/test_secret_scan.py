@@ -98,6 +98,21 @@ def test_every_run_is_learned_from(spark, monkeypatch):
     assert seen[0].where(F.col("window").contains(F.lit(b"token="))).where("key = 1").select("window").distinct().count() >= 6000
 
 
+def test_all_pieces_of_long_runs_are_learned_from_and_calibrate(spark, monkeypatch):
+    from portflow.llm import secret_scan
+
+    seen, judged = [], []
+    isotonic = secret_scan.isotonic
+    monkeypatch.setattr(secret_scan, "_next_round", lambda networks, examples, *_: seen.append(examples) or networks)
+    monkeypatch.setattr(secret_scan, "isotonic", lambda centres, positives, totals: judged.append(totals.sum()) or isotonic(centres, positives, totals))
+    # Made-up paths and a made-up key, each with its mark far behind the start.
+    texts = ["some/long.path/" * 9 + "Zebra/end", "token=" + "0a" * 60 + "Quagga", "AKIA" + "Q" * 16 + "/beside.a.finding/Okapi"]
+    train_secrets(spark.createDataFrame([(i, t, "", 1) for i, t in enumerate(texts)], SCHEMA))
+    for mark, key in ((b"Zebra", 0), (b"Quagga", 1), (b"Okapi", 0)):
+        assert seen[0].where(F.substring("window", 17, 48).contains(F.lit(mark))).where(F.col("key") == key).count() > 0
+    assert judged == [seen[0].count()]
+
+
 def test_redaction_and_no_documents(spark, model):
     docs = spark.createDataFrame([(1, "é token = abcdefgh1 end", "", 1), (2, None, "", 1), (3, "clean", "", 1)], SCHEMA)
     assert [r[0] for r in docs.orderBy("doc_id").select(without_secrets(model, F.col("text"))).collect()] == ["é [secret] end", None, "clean"]
