@@ -56,9 +56,13 @@ def arrivals_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantined(Tables(spark, data_dir).arrivals)
 
 
-def copies(arrivals: DataFrame) -> DataFrame:
-    """One row per distinct delivered line with its number of copies."""
-    return arrivals.groupBy(*ARRIVALS_COLUMNS).agg(F.count(F.lit(1)).alias("n_copies"))
+def copies(arrivals: DataFrame, rows_per_task: int = 250_000) -> DataFrame:
+    """One row per distinct delivered line with its number of copies.
+
+    Nearly every line is a group of its own, so that what a task holds grows with its
+    lines: there are as many tasks as keep these near ``rows_per_task``."""
+    tasks = max(1, -(-arrivals.count() // rows_per_task))
+    return arrivals.repartition(tasks, *ARRIVALS_COLUMNS).groupBy(*ARRIVALS_COLUMNS).agg(F.count(F.lit(1)).alias("n_copies"))
 
 
 def arrivals_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:

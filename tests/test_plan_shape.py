@@ -64,6 +64,18 @@ def test_repeated_keys_shuffle_the_feed_once(spark, data_root):
     assert text.count("\nArguments: hashpartitioning(") == 1
 
 
+def test_copies_are_counted_by_more_tasks_in_a_larger_feed(spark, data_root):
+    from portflow.plans.feed_reports import copies
+    from portflow.sources.tables import Tables
+
+    feed = Tables(spark, os.path.join(data_root, "sf0.001")).arrivals
+    once, twice = (copies(rows, rows_per_task=500) for rows in (feed, feed.union(feed)))
+    lines = feed.count()
+    assert once.rdd.getNumPartitions() == -(-lines // 500)
+    assert twice.rdd.getNumPartitions() == -(-2 * lines // 500)
+    assert twice.selectExpr("sum(n_copies)").first()[0] == 2 * lines and twice.count() == once.count()
+
+
 def test_revisions_shuffle_the_feed_once(spark, data_root):
     from portflow.plans.audit import arrivals_revisions
 
