@@ -64,16 +64,16 @@ def test_repeated_keys_shuffle_the_feed_once(spark, data_root):
     assert text.count("\nArguments: hashpartitioning(") == 1
 
 
-def test_copies_are_counted_by_more_tasks_in_a_larger_feed(spark, data_root):
+def test_copies_are_counted_by_more_tasks_in_a_larger_feed(spark):
     from portflow.plans.feed_reports import copies
-    from portflow.sources.tables import Tables
 
-    feed = Tables(spark, os.path.join(data_root, "sf0.001")).arrivals
+    feed = spark.range(1800).selectExpr(
+        "'Aport' AS poe", "'ABC' AS country", "'2023-01-01' AS date", "id AS arrivals", "id AS arrivals_male", "CAST(NULL AS bigint) AS arrivals_female",
+        "TIMESTAMP '2023-01-02 06:00:00' AS loaded_at")
     once, twice = (copies(rows, rows_per_task=500) for rows in (feed, feed.union(feed)))
-    lines = feed.count()
-    assert once.rdd.getNumPartitions() == -(-lines // 500)
-    assert twice.rdd.getNumPartitions() == -(-2 * lines // 500)
-    assert twice.selectExpr("sum(n_copies)").first()[0] == 2 * lines and twice.count() == once.count()
+    assert ", 4), REPARTITION_BY_NUM" in plan_text(once)
+    assert ", 8), REPARTITION_BY_NUM" in plan_text(twice)
+    assert twice.selectExpr("sum(n_copies)", "count(*)").first()[:] == (3600, 1800)
 
 
 def test_revisions_shuffle_the_feed_once(spark, data_root):
