@@ -68,11 +68,10 @@ def test_copies_are_counted_by_more_tasks_in_a_larger_feed(spark):
     from portflow.plans.feed_reports import copies
 
     feed = spark.range(1800).selectExpr(
-        "'Aport' AS poe", "'ABC' AS country", "'2023-01-01' AS date", "id AS arrivals", "id AS arrivals_male", "CAST(NULL AS bigint) AS arrivals_female",
-        "TIMESTAMP '2023-01-02 06:00:00' AS loaded_at")
+        "concat('Port ', id % 7) AS poe", "concat('AB', id % 9) AS country", "concat('2023-01-0', 1 + id % 5) AS date", "id AS arrivals", "id + 1 AS arrivals_male",
+        "nullif(id, 5) AS arrivals_female", "timestamp_seconds(1672639200 + id) AS loaded_at")
     once, twice = (copies(rows, rows_per_task=500) for rows in (feed, feed.union(feed)))
-    assert ", 4), REPARTITION_BY_NUM" in plan_text(once)
-    assert ", 8), REPARTITION_BY_NUM" in plan_text(twice)
+    assert (once.rdd.getNumPartitions(), twice.rdd.getNumPartitions()) == (4, 8)
     assert twice.selectExpr("sum(n_copies)", "count(*)").first()[:] == (3600, 1800)
 
 
