@@ -4,6 +4,7 @@ and dimension joins are broadcast."""
 import contextlib
 import io
 import os
+import re
 
 import pytest
 
@@ -49,6 +50,21 @@ def test_current_counts_never_gather_a_key(spark, data_root):
     assert text.count("Exchange") == text.count("\nArguments: hashpartitioning(") * 2 == 6
 
 
+def test_a_merged_delivery_is_shuffled_once_by_tasks_of_bounded_size(spark, scratch, monkeypatch):
+    from portflow.plans import ingest
+
+    plans, count, deal = [], ingest.current_counts, ingest.by_day
+    monkeypatch.setattr(ingest, "current_counts", lambda rows: plans.append(plan_text(count(rows))) or count(rows))
+    monkeypatch.setattr(ingest, "by_day", lambda rows, n_rows: deal(rows, n_rows, rows_per_task=20))
+    rows = spark.range(90).selectExpr("'Port' AS poe", "'ABC' AS raw_country", "date_add(DATE'2023-01-01', cast(id % 60 AS int)) AS day", "timestamp_seconds(id) AS loaded_at",
+                                      "id AS arrivals", "id AS arrivals_male", "id AS arrivals_female")
+    for name, tasks in (("a", 5), ("b", 9)):
+        ingest.merge_delivery(rows, scratch, name)
+        shuffles = re.findall(r"hashpartitioning\((.*)\)", plans[-1])
+        assert len(shuffles) == 1 and re.fullmatch(rf"day#\d+, {tasks}", shuffles[0])
+    assert ingest.read_current(spark, scratch).selectExpr("count(*)", "sum(n_versions)").first()[:] == (60, 90)
+
+
 def test_state_rows_hold_each_value_once(spark, data_root):
     from portflow.plans.ingest import state_rows
     from portflow.sources.tables import Tables
